@@ -36,7 +36,20 @@ def dedup_records(records: DataFrame, horizon: str = "24 hours") -> DataFrame:
             records.withWatermark("approximate_arrival_timestamp", horizon)
             .dropDuplicatesWithinWatermark(RECORD_KEY)
         )
-    return records.dropDuplicates(RECORD_KEY)
+    return copies_once(records)
+
+
+def copies_once(df: DataFrame) -> DataFrame:
+    """One row per record for a batch frame derived row by row from stream records.
+
+    Rows with the same ``(shard_id, sequence_number)`` are redelivered copies,
+    equal in every column, and so is anything computed from them row by row.
+    ``distinct`` over all columns therefore keeps one row per record; unlike
+    keeping the first row per key it plans as a hash aggregate whose partial
+    step runs before the shuffle, so a heavily redelivered record is collapsed
+    map-side.
+    """
+    return df.distinct()
 
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 

@@ -28,7 +28,8 @@ def view_refresh_status(refreshes: DataFrame, name: str | None = "live_readings_
 
 def refresh_reliability(refreshes: DataFrame) -> DataFrame:
     """Per view: attempts by outcome, last success and the longest gap between successes."""
-    attempts = refreshes.dropDuplicates(["refresh_id"])
+    # Rows with the same refresh_id are exact copies.
+    attempts = refreshes.distinct()
     state = F.col("state")
     counts = attempts.groupBy(*VIEW_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),

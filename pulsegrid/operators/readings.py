@@ -34,8 +34,8 @@ from pulsegrid.functions.payload import (
     truncate_to_int,
 )
 from pulsegrid.functions.metrics import counted
+from pulsegrid.operators.ingest import copies_once
 from pulsegrid.functions.ordering import utc_year
-from pulsegrid.schemas import RECORD_KEY
 
 ERROR_TYPES = ("invalid_utf8", "invalid_json", "not_object", "missing_sensor_id", "bad_measure")
 
@@ -179,9 +179,10 @@ def readings_once(records: DataFrame, with_event_time: bool = True) -> DataFrame
 
 
 def dedup_narrow(df: DataFrame) -> DataFrame:
+    """Each record once in a batch frame of parsed rows (streams de-duplicate by window)."""
     if df.isStreaming:
         return df
-    return df.dropDuplicates(RECORD_KEY)
+    return copies_once(df)
 
 
 __all__ = [

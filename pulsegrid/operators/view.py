@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.metrics import counted
 from pulsegrid.functions.ordering import sequence_key
 from pulsegrid.functions.payload import decode_utf8, numeric_text, truncate_to_int, with_single_json_value
 from pulsegrid.schemas import METADATA_COLUMNS
@@ -27,6 +28,9 @@ def _key_text(value: Column, key: str) -> Column:
 
 
 def _typed_fields(value: Column) -> list[Column]:
+    """The five fields of the view. Callers end the projection with an observed
+    count, so the fields are computed once per record even when a fan-out join
+    consumes the rows (generated code would otherwise re-evaluate them per match)."""
     return [
         F.substring(_key_text(value, "sensor_id"), 1, SENSOR_ID_CHARS).alias("sensor_id"),
         F.substring(_key_text(value, "timestamp"), 1, EVENT_TIMESTAMP_CHARS).alias("event_timestamp"),
@@ -44,7 +48,7 @@ def _valid(records: DataFrame) -> DataFrame:
 def extract_typed_fields(records: DataFrame) -> DataFrame:
     """Metadata plus the five typed fields of every valid-JSON record."""
     valid = _valid(records)
-    return valid.select(*METADATA_COLUMNS, *_typed_fields(F.col("_value")))
+    return counted(valid.select(*METADATA_COLUMNS, *_typed_fields(F.col("_value"))), "view_rows")
 
 
 def keep_raw_payload(records: DataFrame) -> DataFrame:
@@ -56,9 +60,8 @@ def keep_raw_payload(records: DataFrame) -> DataFrame:
 def telemetry_view(records: DataFrame) -> DataFrame:
     """The hot table: metadata, typed fields and ``raw_payload``; batch or stream."""
     valid = _valid(records)
-    return valid.select(
-        *METADATA_COLUMNS, *_typed_fields(F.col("_value")), F.col("_value").alias("raw_payload")
-    )
+    out = valid.select(*METADATA_COLUMNS, *_typed_fields(F.col("_value")), F.col("_value").alias("raw_payload"))
+    return counted(out, "view_rows")
 
 
 def arrival_order(desc: bool = True) -> list[Column]:

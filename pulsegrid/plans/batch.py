@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import audit, federation, ingest, lateness, monitoring, readings as cold, view, windows
-from pulsegrid.schemas import RECORD_KEY
 from pulsegrid.session import prepare_session
 from pulsegrid.sources import tables
 
@@ -64,7 +63,7 @@ def parse_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def route_errors_rows(spark: SparkSession, root: str) -> DataFrame:
     rejected = cold.rejected_records(_records(spark, root))
-    return rejected.dropDuplicates(RECORD_KEY).select("error_type", "year", "shard_id", "sequence_number", "data")
+    return ingest.copies_once(rejected).select("error_type", "year", "shard_id", "sequence_number", "data")
 
 
 def extract_typed_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +200,7 @@ def ingest_latency_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_record_summary(spark: SparkSession, root: str) -> DataFrame:
-    rejected = cold.rejected_records(_records(spark, root)).dropDuplicates(RECORD_KEY)
+    rejected = ingest.copies_once(cold.rejected_records(_records(spark, root)))
     return audit.rejected_record_summary(rejected)
 
 
@@ -219,5 +218,5 @@ def event_time_source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "DataFrame", "SparkSession", "F", "audit", "federation", "ingest", "lateness",
-    "monitoring", "cold", "view", "windows", "RECORD_KEY", "prepare_session", "tables",
+    "monitoring", "cold", "view", "windows", "prepare_session", "tables",
 )]

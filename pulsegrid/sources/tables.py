@@ -34,20 +34,35 @@ def _stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def spread(spark: SparkSession, df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields fewer.
+
+    A large landing folder already splits into many tasks and is returned
+    as it is; a small input (a single Parquet row group is read by one task)
+    is spread so that the per-record parsing uses every core.
+    """
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(
     spark: SparkSession,
     path: str,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read stream records with the declared envelope schema.
 
     Every row comes back unchanged, repeats included. With ``streaming`` the
     same rows arrive as micro-batches, at most ``max_files_per_trigger`` files
-    at a time.
+    at a time. A batch read of few splits is spread over ``min_partitions``
+    tasks (default: the session's parallelism), see :func:`spread`.
     """
     if not streaming:
-        return spark.read.schema(schemas.ENVELOPE).parquet(path)
+        return spread(spark, spark.read.schema(schemas.ENVELOPE).parquet(path), min_partitions)
     reader = spark.readStream.schema(schemas.ENVELOPE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
