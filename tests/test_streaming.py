@@ -75,8 +75,20 @@ def test_redelivered_file_counts_once(spark):
     assert view.count() == 3
 
 
+class _Approx(float):
+    """A mean compared with 1e-9 relative tolerance: sums of doubles depend on addition order."""
+
+    def __eq__(self, other):
+        return abs(self - other) <= 1e-9 * max(1.0, abs(self), abs(other))
+
+    __hash__ = float.__hash__
+
+
 def _agg_rows(df):
-    return sorted((r.sensor_id, r.event_time_millis, round(r.avg_temperature, 9), round(r.avg_air_quality, 9), r.event_count) for r in df.collect())
+    return sorted(
+        (r.sensor_id, r.event_time_millis, _Approx(r.avg_temperature), _Approx(r.avg_air_quality), r.event_count)
+        for r in df.collect()
+    )
 
 
 @pytest.fixture(scope="module")
