@@ -34,13 +34,16 @@ def replay_watermarks(readings: DataFrame, delay_ms: int = 10_000, size_ms: int
     ``shard_id``, ``sequence_number`` and ``event_time``.
     """
     arrival_ms = F.unix_millis("approximate_arrival_timestamp")
+    # One shuffle by arrival second serves every branch below (per-second
+    # maxima, the join back and the per-second window), so the readings are
+    # computed once and the other branches reuse the exchange.
     rows = readings.select(
         "*",
         F.unix_millis("event_time").alias("_event_ms"),
         arrival_ms.alias("_arrival_ms"),
         floor_millis(arrival_ms, SECOND_MS).alias("_second"),
         floor_millis(arrival_ms, MINUTE_MS).alias("_minute"),
-    )
+    ).repartition("_second")
     seconds = rows.groupBy("_minute", "_second").agg(F.max("_event_ms").alias("_second_max"))
     minutes = seconds.groupBy("_minute").agg(F.max("_second_max").alias("_minute_max"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)

@@ -21,16 +21,12 @@ from pyspark.sql import functions as F
 from pulsegrid.functions import event_time as et
 from pulsegrid.functions.payload import (
     JSON_NUMBER,
+    SCALAR_START,
     decode_utf8,
-    field,
-    first_json_value,
-    has_first_value,
-    is_absent,
     is_container_type,
     is_number_type,
     json_type,
     starts_with_object,
-    text_of,
     truncate_to_int,
 )
 from pulsegrid.functions.metrics import counted
@@ -45,70 +41,107 @@ READING_COLUMNS = [
 ]
 
 
-def _measure(value: Column, type_name: Column, text: Column) -> tuple[Column, Column]:
-    """(double value, acceptable) for a measure variant, its type name and text."""
-    absent = is_absent(value)
-    number = is_number_type(type_name)
-    numeric_string = (type_name == "STRING") & text.rlike(JSON_NUMBER)
-    parsed = (
-        F.when(absent, F.lit(0.0))
-        .when(number, F.try_variant_get(value, "$", "double"))
-        .when(numeric_string, text.try_cast("double"))
+# The cold path's fields, all read as text; a measure may be a number or a
+# string holding one, and a sensor id may be any scalar.
+COLD_FIELDS = (
+    "sensor_id string, sensorId string, temperature string, humidity string, "
+    "air_quality_index string, airQualityIndex string, timestamp string, _corrupt_record string"
+)
+# Strict RFC 8259 reading: no single quotes, no NaN or Infinity tokens.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+# Texts that a string and a non-string value can share. A number too large
+# for a double reads back as "Infinity", quoted.
+AMBIGUOUS_TEXT = r'^[\[{]|^(true|false|"?-?Infinity"?)$'
+INFINITE = r'^"?-?Infinity"?$'
+
+
+def _variant_type(payload: Column, key: Column) -> Column:
+    """JSON type name of top-level ``key``; parses the payload again, so it is
+    only evaluated for the rare values whose text is ambiguous."""
+    value = F.try_variant_get(F.try_parse_json(payload), F.concat(F.lit("$."), key), "variant")
+    return json_type(value)
+
+
+def _measure(text: Column, type_name: Column) -> tuple[Column, Column]:
+    """(double value, acceptable): absent or null is 0, a number or numeric string its value."""
+    infinite = text.rlike(INFINITE) & F.coalesce(is_number_type(type_name), F.lit(False))
+    numeric = text.rlike(JSON_NUMBER) | infinite
+    value = (
+        F.when(text.isNull(), F.lit(0.0))
+        .when(infinite, F.regexp_replace(text, '"', "").try_cast("double"))
+        .when(numeric, text.try_cast("double"))
     )
-    return parsed, absent | number | numeric_string
+    return value, text.isNull() | numeric
 
 
 def parse_payloads(records: DataFrame) -> DataFrame:
     """Every record with ``payload``, the parsed fields and ``error_type``.
 
     Nothing is dropped: accepted records have a NULL ``error_type``. The
-    payload is parsed once; later projections only read the variant.
+    payload is read once with ``from_json`` into text fields; a value whose
+    text could come from a string or from another JSON type (``{...}``,
+    ``true``) is resolved by a second, variant parse of that record only.
     """
     keep = [F.col(c) for c in records.columns]
     decoded = records.select(*keep, decode_utf8(F.col("data")).alias("payload"))
     keep = keep + [F.col("payload")]
-    parsed = decoded.select(*keep, first_json_value(F.col("payload")).alias("_v"))
-    v = F.col("_v")
-    raw = parsed.select(
-        *keep, v,
-        starts_with_object(F.col("payload")).alias("_is_object"),
-        has_first_value(F.col("payload"), v).alias("_has_value"),
-        field(v, "sensor_id").alias("_sid0"), field(v, "sensorId").alias("_sid1"),
-        field(v, "temperature").alias("_temp"), field(v, "humidity").alias("_hum"),
-        field(v, "air_quality_index").alias("_aqi0"), field(v, "airQualityIndex").alias("_aqi1"),
-        field(v, "timestamp").alias("_ts"),
+    p = F.col("payload")
+    parsed = decoded.select(
+        *keep, F.from_json(p, COLD_FIELDS, JSON_OPTIONS).alias("_j"), starts_with_object(p).alias("_is_object")
     )
-    chosen = raw.select(
-        *keep, "_v", "_is_object", "_has_value", "_temp", "_hum", "_ts",
-        F.when(is_absent(F.col("_sid0")), F.col("_sid1")).otherwise(F.col("_sid0")).alias("_sid"),
-        F.when(is_absent(F.col("_aqi0")), F.col("_aqi1")).otherwise(F.col("_aqi0")).alias("_aqi"),
+    j = F.col("_j")
+    is_object = F.col("_is_object")
+    object_ok = is_object & j.isNotNull() & j["_corrupt_record"].isNull()
+    other_value = p.isNotNull() & (F.try_parse_json(p).isNotNull() | p.rlike(SCALAR_START))
+    texts = parsed.select(
+        *keep,
+        F.when(is_object, object_ok).otherwise(other_value).alias("_has_value"),
+        object_ok.alias("_is_valid_object"),
+        F.when(j["sensor_id"].isNotNull(), F.lit("sensor_id")).otherwise(F.lit("sensorId")).alias("_sid_key"),
+        F.coalesce(j["sensor_id"], j["sensorId"]).alias("_sid"),
+        j["temperature"].alias("_temp"),
+        j["humidity"].alias("_hum"),
+        F.when(j["air_quality_index"].isNotNull(), F.lit("air_quality_index"))
+        .otherwise(F.lit("airQualityIndex")).alias("_aqi_key"),
+        F.coalesce(j["air_quality_index"], j["airQualityIndex"]).alias("_aqi"),
+        j["timestamp"].alias("_ts"),
     )
-    names = ("_sid", "_temp", "_hum", "_aqi", "_ts")
-    typed = chosen.select(
-        *keep, "_v", "_is_object", "_has_value", *names,
-        *[json_type(F.col(c)).alias(c + "_t") for c in names],
-        *[text_of(F.col(c)).alias(c + "_x") for c in names],
+
+    def kind(text: str, key: Column) -> Column:
+        return F.when(F.col(text).rlike(AMBIGUOUS_TEXT), _variant_type(p, key))
+
+    typed = texts.select(
+        *keep, "_has_value", "_is_valid_object", "_sid", "_temp", "_hum", "_aqi", "_ts",
+        kind("_sid", F.col("_sid_key")).alias("_sid_t"),
+        kind("_temp", F.lit("temperature")).alias("_temp_t"),
+        kind("_hum", F.lit("humidity")).alias("_hum_t"),
+        kind("_aqi", F.col("_aqi_key")).alias("_aqi_t"),
+        kind("_ts", F.lit("timestamp")).alias("_ts_t"),
     )
-    values = []
-    oks = []
-    for name in ("_temp", "_hum", "_aqi"):
-        value, ok = _measure(F.col(name), F.col(name + "_t"), F.col(name + "_x"))
-        values.append(value.alias(name + "_d"))
-        oks.append(ok.alias(name + "_ok"))
-    sid_t = F.col("_sid_t")
-    sid_missing = is_absent(F.col("_sid")) | is_container_type(sid_t)
+    sid_missing = F.col("_sid").isNull() | F.coalesce(is_container_type(F.col("_sid_t")), F.lit(False))
+    temp, temp_ok = _measure(F.col("_temp"), F.col("_temp_t"))
+    hum, hum_ok = _measure(F.col("_hum"), F.col("_hum_t"))
+    aqi_d, aqi_ok = _measure(F.col("_aqi"), F.col("_aqi_t"))
     ts_t = F.col("_ts_t")
+    ts_is_text = ts_t.isNull() | (ts_t == "STRING") | is_number_type(ts_t)
     measured = typed.select(
-        *keep, "_v", "_is_object", "_has_value", *values, *oks,
+        *keep, "_has_value", "_is_valid_object",
+        temp.alias("_temp_d"), hum.alias("_hum_d"), aqi_d.alias("_aqi_d"),
+        temp_ok.alias("_temp_ok"), hum_ok.alias("_hum_ok"), aqi_ok.alias("_aqi_ok"),
         sid_missing.alias("_sid_missing"),
-        F.when(~sid_missing, F.col("_sid_x")).alias("sensor_id"),
-        F.when((ts_t == "STRING") | is_number_type(ts_t), F.col("_ts_x")).alias("timestamp"),
+        F.when(~sid_missing, F.col("_sid")).alias("sensor_id"),
+        F.when(ts_is_text, F.col("_ts")).alias("timestamp"),
     )
     aqi = truncate_to_int(F.col("_aqi_d"))
     error = (
         F.when(F.col("payload").isNull(), F.lit("invalid_utf8"))
         .when(~F.col("_has_value"), F.lit("invalid_json"))
-        .when(~F.col("_is_object") | F.col("_v").isNull(), F.lit("not_object"))
+        .when(~F.col("_is_valid_object"), F.lit("not_object"))
         .when(F.col("_sid_missing"), F.lit("missing_sensor_id"))
         .when(~F.col("_temp_ok") | ~F.col("_hum_ok") | ~F.col("_aqi_ok") | aqi.isNull(), F.lit("bad_measure"))
     )

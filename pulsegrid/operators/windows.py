@@ -92,41 +92,30 @@ def hourly_sensor_rollup(aggregates: DataFrame) -> DataFrame:
     return merge_aggregates(aggregates.withColumn("hour_start", hour), ["sensor_id", "hour_start"])
 
 
-def final_watermark_millis(readings: DataFrame, delay_ms: int = 10_000) -> Column:
-    """Scalar column: greatest event time minus the delay, in epoch milliseconds."""
-    return readings.select(F.max(F.unix_millis("event_time")) - F.lit(delay_ms)).scalar()
+def _windows_with_latest(readings: DataFrame, size_ms: int) -> DataFrame:
+    keyed = readings.withColumn("event_time_millis", window_end_millis(F.col("event_time"), size_ms))
+    return keyed.groupBy("sensor_id", "event_time_millis").agg(
+        *_means(), F.max(F.unix_millis("event_time")).alias("_latest_ms")
+    )
+
+
+def _split_at_final_watermark(readings: DataFrame, delay_ms: int, size_ms: int, open_side: bool) -> DataFrame:
+    # The final watermark comes from the per-window latest event time, so the
+    # scalar subquery reuses the aggregation's shuffle instead of re-reading
+    # every reading.
+    windows = _windows_with_latest(readings, size_ms)
+    final = windows.select(F.max("_latest_ms") - F.lit(delay_ms)).scalar()
+    end = F.col("event_time_millis")
+    kept = windows.where(end > final if open_side else end <= final)
+    return kept.select(*AGGREGATE_COLUMNS)
 
 
 def open_windows_at_end(readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS) -> DataFrame:
-    """Windows whose end lies after the final watermark, with their contents so far."""
-    windows = tumbling_aggregates(readings, size_ms)
-    return windows.where(F.col("event_time_millis") > final_watermark_millis(readings, delay_ms))
+    """Windows whose end lies after the final watermark (greatest event time
+    minus the delay), with their contents so far."""
+    return _split_at_final_watermark(readings, delay_ms, size_ms, open_side=True)
 
 
 def closed_windows_at_end(readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS) -> DataFrame:
     """Windows at or before the final watermark: what a stream has emitted by the end."""
-    windows = tumbling_aggregates(readings, size_ms)
-    return windows.where(F.col("event_time_millis") <= final_watermark_millis(readings, delay_ms))
-
-# Reference SQL (DuckDB) over the tables registered as views under their names.
-
-MERGED_AGGREGATES_SQL = """
-SELECT sensor_id,
-       sum(avg_temperature * event_count) / sum(event_count) AS avg_temperature,
-       sum(avg_air_quality * event_count) / sum(event_count) AS avg_air_quality,
-       sum(event_count) AS event_count,
-       count(*) AS merged_rows
-FROM sensor_aggregates
-GROUP BY sensor_id
-"""
-
-HOURLY_ROLLUP_SQL = """
-SELECT sensor_id,
-       make_timestamptz(((event_time_millis - 60000) // 3600000) * 3600000 * 1000) AS hour_start,
-       sum(avg_temperature * event_count) / sum(event_count) AS avg_temperature,
-       sum(avg_air_quality * event_count) / sum(event_count) AS avg_air_quality,
-       sum(event_count) AS event_count,
-       count(*) AS merged_rows
-FROM sensor_aggregates
-GROUP BY 1, 2
-"""
+    return _split_at_final_watermark(readings, delay_ms, size_ms, open_side=False)

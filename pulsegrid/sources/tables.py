@@ -35,16 +35,21 @@ def _stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def spread(spark: SparkSession, df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields fewer.
-
-    A large landing folder already splits into many tasks and is returned
-    as it is; a small input (a single Parquet row group is read by one task)
-    is spread so that the per-record parsing uses every core.
+    """Spread ``df`` over ``min_partitions`` tasks when its scan yields fewer.
+
+    A large landing folder already splits into many tasks and is returned as
+    it is; a small input (a single Parquet row group is read by one task) is
+    spread so that per-record parsing uses every core. Records are spread by
+    ``(shard_id, sequence_number)``, which puts the copies of a record in one
+    task: a later de-duplication finds its rows already partitioned and adds
+    no second shuffle.
     """
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if all(c in df.columns for c in schemas.RECORD_KEY):
+        return df.repartition(target, *schemas.RECORD_KEY)
+    return df.repartition(target)
 
 
 def read_records(

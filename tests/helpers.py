@@ -32,6 +32,8 @@ def make_records(spark, payloads, start_ms=1_749_880_800_000):
 def close(a, b, tol=1e-9):
     if a is None or b is None:
         return a is None and b is None
+    if a == b:
+        return True
     return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
 
 

@@ -51,6 +51,16 @@ EDGE_PAYLOADS = [
     '{"sensor_id": "s19", "temperature": 01}',
     '1] [2',
     '{"a": 1}, {"b": 2}',
+    '{"sensor_id": "s20", "temperature": 1e400}',
+    '{"sensor_id": "s21", "temperature": "Infinity"}',
+    '{"sensor_id": "{not an object}", "timestamp": "true"}',
+    '{"sensor_id": true, "timestamp": false}',
+    '{"sensor_id": "s22", "timestamp": ["2024-01-01 00:00:07"]}',
+    '{"sensorId": {"a": 1}}',
+    '{"sensor_id": "s23", "airQualityIndex": "x", "air_quality_index": 4}',
+    '42abc',
+    '01',
+    '-',
 ]
 
 
