@@ -35,8 +35,13 @@ def stored_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _view_fields(spark: SparkSession, root: str) -> DataFrame:
-    # The federated queries never read raw_payload, so it is not built.
-    return view.extract_typed_fields(ingest.dedup_records(_records(spark, root)))
+    """The view's typed columns, each record once.
+
+    The federated queries never read raw_payload, so it is not built; fields
+    are extracted map-side and the narrow rows de-duplicated, so no payload
+    bytes cross the shuffle.
+    """
+    return ingest.copies_once(view.extract_typed_fields(_records(spark, root)))
 
 
 # Scans and record-level operators.
