@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import audit, federation, ingest, lateness, monitoring, readings as cold, view, windows
-from pulsegrid.session import prepare_session
+from pulsegrid.session import materialize, prepare_session
 from pulsegrid.sources import tables
 
 
@@ -29,6 +29,11 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return cold.readings_once(_records(spark, root))
 
 
+def _readings_table(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted readings written once, for plans that read them in several branches."""
+    return materialize(_readings(spark, root), "readings")
+
+
 def stored_view(spark: SparkSession, root: str) -> DataFrame:
     """The hot view as the hot path stores it: valid-JSON records, each once."""
     return view.telemetry_view(ingest.dedup_records(_records(spark, root)))
@@ -114,11 +119,11 @@ def open_windows_at_end(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_late_readings(spark: SparkSession, root: str) -> DataFrame:
-    return lateness.drop_late_readings(_readings(spark, root))
+    return lateness.drop_late_readings(_readings_table(spark, root))
 
 
 def late_reading_report(spark: SparkSession, root: str) -> DataFrame:
-    return lateness.late_reading_report(_readings(spark, root))
+    return lateness.late_reading_report(_readings_table(spark, root))
 
 
 # Federated queries.
@@ -223,5 +228,5 @@ def event_time_source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "DataFrame", "SparkSession", "F", "audit", "federation", "ingest", "lateness",
-    "monitoring", "cold", "view", "windows", "prepare_session", "tables",
+    "monitoring", "cold", "view", "windows", "prepare_session", "materialize", "tables",
 )]

@@ -59,3 +59,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
         os.makedirs(path, exist_ok=True)
         return path
     return f"{root.rstrip('/')}/pulsegrid/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet in a new run folder and return it read back.
+
+    Used where a plan reads the same expensive intermediate in several
+    branches: the work runs once, and the lineage is cut at a table in the
+    shared checkpoint folder, so a lost executor costs a re-read, not a
+    re-parse.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
