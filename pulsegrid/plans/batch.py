@@ -222,6 +222,10 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return audit.schema_drift_report(_records(spark, root))
 
 
+def sensor_health_report(spark: SparkSession, root: str) -> DataFrame:
+    return audit.sensor_health_report(_readings(spark, root))
+
+
 def event_time_source_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.event_time_source_counts(_readings(spark, root))
 

@@ -1,5 +1,6 @@
 """Audits without a SQL statement, against row-by-row Python versions."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -105,3 +106,28 @@ def test_ingest_latency_profile(spark, case):
             exact_rank = max(1, math.ceil(p * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(rk - exact_rank) for rk in ranks) <= max(1, 0.01 * n), (shard, p)
+
+
+def test_sensor_health_report(spark, case):
+    root, _ = case
+    expected = {}
+    for r in brute.readings(root):
+        e = expected.setdefault(r["sensor_id"], [0, 0, 0, 0, None, None, None])
+        e[0] += 1
+        e[1] += r["temperature"] == -999.0
+        timed = r["source"] != "fallback"
+        e[2] += not timed
+        ahead = r["event_ms"] - r["arrival_ms"]
+        if timed and ahead > 0:
+            e[3] += 1
+            e[4] = ahead if e[4] is None else max(e[4], ahead)
+        if timed:
+            e[5] = r["event_ms"] if e[5] is None else min(e[5], r["event_ms"])
+            e[6] = r["event_ms"] if e[6] is None else max(e[6], r["event_ms"])
+    ms = lambda t: None if t is None else round(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    got = {
+        r.sensor_id: [r.readings, r.sentinel_readings, r.fallback_times, r.ahead_readings, r.max_ahead_ms,
+                      ms(r.first_event_time), ms(r.last_event_time)]
+        for r in batch.sensor_health_report(spark, root).collect()
+    }
+    assert got == expected
