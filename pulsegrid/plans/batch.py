@@ -7,6 +7,8 @@ they are narrowed, so shuffles carry typed rows rather than payload bytes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,12 +139,47 @@ def reading_deviations(spark: SparkSession, root: str) -> DataFrame:
     return federation.reading_deviations(joined)
 
 
-def latest_readings(spark: SparkSession, root: str) -> DataFrame:
-    return view.latest_readings(_view_fields(spark, root))
-
-
-def latest_deviations(spark: SparkSession, root: str) -> DataFrame:
-    return federation.latest_deviations(_view_fields(spark, root), _aggregates(spark, root))
+def _recent_view(
+    spark: SparkSession,
+    root: str,
+    n: int,
+    sensors: DataFrame | None = None,
+    horizon: dt.timedelta = dt.timedelta(hours=1),
+) -> DataFrame:
+    """The view's typed rows of the most recent arrivals, enough to hold the newest ``n``.
+
+    Starts with the last ``horizon`` of arrivals before the newest one and
+    widens it fourfold until it holds ``n`` view rows (of ``sensors`` when
+    given) or covers everything. Every record left out arrived before every
+    record kept, so the newest ``n`` are always inside. The arrival filter
+    reaches the Parquet scan, where row-group statistics skip older data.
+    """
+    records = _records(spark, root)
+    bounds = records.agg(
+        F.min("approximate_arrival_timestamp").alias("first"),
+        F.max("approximate_arrival_timestamp").alias("last"),
+    ).first()
+    if bounds["last"] is None:
+        return _view_fields(spark, root)
+    while True:
+        cutoff = bounds["last"] - horizon
+        recent = records.where(F.col("approximate_arrival_timestamp") >= F.lit(cutoff))
+        rows = ingest.copies_once(view.extract_typed_fields(recent))
+        if sensors is not None:
+            rows = rows.where(F.col("sensor_id").isNotNull()).join(sensors, "sensor_id", "left_semi")
+        if cutoff <= bounds["first"] or rows.limit(n).count() >= n:
+            return rows
+        horizon = horizon * 4
+
+
+def latest_readings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return view.latest_readings(_recent_view(spark, root, n), n)
+
+
+def latest_deviations(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    aggregates = _aggregates(spark, root)
+    sensors = aggregates.select("sensor_id").distinct()
+    return federation.latest_deviations(_recent_view(spark, root, n, sensors), aggregates, n)
 
 
 def scan_aggregates(spark: SparkSession, root: str) -> DataFrame:
@@ -231,6 +268,7 @@ def event_time_source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
+    "dt",
     "annotations", "DataFrame", "SparkSession", "F", "audit", "federation", "ingest", "lateness",
     "monitoring", "cold", "view", "windows", "prepare_session", "materialize", "tables",
 )]

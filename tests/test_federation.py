@@ -114,3 +114,13 @@ def test_salted_join_equals_broadcast_join(spark, sf001):
     salted = federation.join_live_history(view, aggs, broadcast_rows=0, rows_per_task=10_000)
     key = lambda r: tuple(r)
     assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
+
+
+def test_recent_window_widens_until_enough(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    view = batch.stored_view(spark, root)
+    full = view.orderBy(*arrival_order()).select(
+        "sensor_id", "event_timestamp", "temperature", "humidity", "air_quality_index", "approximate_arrival_timestamp"
+    ).collect()
+    for n in (700, 5000):
+        assert batch.latest_readings(spark, root, n=n).collect() == full[:n]
