@@ -14,11 +14,15 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that help at scale but that a caller may override.
+# Settings that help at scale but that a caller may override. Streaming state
+# (24 hours of record keys for de-duplication, open windows per sensor) lives
+# in RocksDB, on local disk, instead of the executors' heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
