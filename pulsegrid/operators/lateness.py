@@ -6,15 +6,18 @@ event time among all earlier readings minus the delay. A reading is late when
 its window's end is at or before that watermark.
 
 The greatest-earlier value is a global running maximum. Rather than one
-unpartitioned window over every reading, it is built in three levels whose
-buckets are contiguous ranges of the replay order:
-
-1. per arrival second, the greatest event time (partial aggregate, tiny output);
-2. per arrival minute, the running maximum over earlier minutes (one row per
-   minute) and, inside each minute, over earlier seconds (60 rows per minute);
-3. per arrival second, a running maximum over the readings of that second.
-
-Each level's partitions stay bounded by the stream's rate, not its length.
+unpartitioned window over every reading, the readings are range-partitioned on
+the replay order itself. That key is unique per record, so the partitions stay
+balanced however arrivals cluster (a burst in one second, one shard or one
+sensor). Then:
+
+1. each partition's greatest event time, one row per partition;
+2. a running maximum over those few rows gives, per partition, the greatest
+   event time of all earlier partitions (broadcast back: one row per partition);
+3. a running maximum inside each partition finishes the replay.
+
+The partitioned rows are written once to the shared checkpoint folder, which
+fixes each row's partition for both branches and cuts the lineage.
 """
 
 from __future__ import annotations
@@ -23,46 +26,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.ordering import MINUTE_MS, floor_millis, sequence_key
+from pulsegrid.session import materialize
 
-SECOND_MS = 1_000
+ORDER = ["_arrival_ms", "shard_id", "_seq"]
 
 
-def replay_watermarks(readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS) -> DataFrame:
+def replay_watermarks(
+    readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS, partitions: int | None = None
+) -> DataFrame:
     """Every reading with ``window_end_millis``, ``watermark_millis`` and ``late``.
 
     ``readings`` holds each record once, with ``approximate_arrival_timestamp``,
-    ``shard_id``, ``sequence_number`` and ``event_time``.
+    ``shard_id``, ``sequence_number`` and ``event_time``. ``partitions``
+    defaults to the session's shuffle partitions.
     """
-    arrival_ms = F.unix_millis("approximate_arrival_timestamp")
-    # One shuffle by arrival second serves every branch below (per-second
-    # maxima, the join back and the per-second window), so the readings are
-    # computed once and the other branches reuse the exchange.
-    rows = readings.select(
+    spark = readings.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = readings.select(
         "*",
         F.unix_millis("event_time").alias("_event_ms"),
-        arrival_ms.alias("_arrival_ms"),
-        floor_millis(arrival_ms, SECOND_MS).alias("_second"),
-        floor_millis(arrival_ms, MINUTE_MS).alias("_minute"),
-    ).repartition("_second")
-    seconds = rows.groupBy("_minute", "_second").agg(F.max("_event_ms").alias("_second_max"))
-    minutes = seconds.groupBy("_minute").agg(F.max("_second_max").alias("_minute_max"))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    before_minute = minutes.select(
-        "_minute", F.max("_minute_max").over(earlier.orderBy("_minute")).alias("_before_minute")
+        F.unix_millis("approximate_arrival_timestamp").alias("_arrival_ms"),
+        sequence_key(F.col("sequence_number")).alias("_seq"),
     )
-    before_second = (
-        seconds.select(
-            "_minute", "_second",
-            F.max("_second_max").over(earlier.partitionBy("_minute").orderBy("_second")).alias("_within_minute"),
-        )
-        .join(before_minute, "_minute")
-        .select("_second", F.greatest("_before_minute", "_within_minute").alias("_before_second"))
+    ranged = materialize(
+        keyed.repartitionByRange(n, *ORDER).withColumn("_part", F.spark_partition_id()), "replay"
     )
-    in_second = Window.partitionBy("_second").orderBy(
-        "_arrival_ms", "shard_id", sequence_key(F.col("sequence_number"))
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    replayed = rows.join(before_second, "_second").withColumn(
-        "_max_before", F.greatest("_before_second", F.max("_event_ms").over(in_second))
+    parts = ranged.groupBy("_part").agg(F.max("_event_ms").alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before_part = parts.select("_part", F.max("_part_max").over(earlier).alias("_before_part"))
+    in_part = Window.partitionBy("_part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    replayed = ranged.join(F.broadcast(before_part), "_part").withColumn(
+        "_max_before", F.greatest("_before_part", F.max("_event_ms").over(in_part))
     )
     window_end = floor_millis(F.col("_event_ms"), size_ms) + F.lit(size_ms)
     watermark = F.col("_max_before") - F.lit(delay_ms)

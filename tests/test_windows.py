@@ -116,3 +116,23 @@ def test_replay_ties_break_by_shard_then_sequence(spark):
     assert got[("shardId-0", "100")] == (-5_000, False)
     assert got[("shardId-1", "10")] == (120_000, False)
     assert got[("shardId-1", "11")] == (190_000, True)
+
+
+def test_replay_with_a_burst_in_one_millisecond(spark):
+    # Made-up readings: a third of them arrive in the same millisecond on one shard.
+    rows = []
+    for i in range(3000):
+        burst = i % 3 == 0
+        arrival = 5_000_000 if burst else 1_000_000 + i * 997
+        event = (i * 7919) % 9_000_000
+        rows.append(("s%d" % (i % 5), "shardId-0" if burst else "shardId-%d" % (i % 2), str(10_000 + i), arrival, event))
+    df = spark.createDataFrame(rows, "sensor_id string, shard_id string, sequence_number string, a long, e long").select(
+        "sensor_id", "shard_id", "sequence_number",
+        F.timestamp_millis("a").alias("approximate_arrival_timestamp"),
+        F.timestamp_millis("e").alias("event_time"),
+    )
+    expected = brute.replay([
+        {"shard_id": s, "sequence_number": q, "arrival_ms": a, "event_ms": e} for _, s, q, a, e in rows
+    ])
+    got = lateness.replay_watermarks(df, partitions=6).collect()
+    assert {(r.shard_id, r.sequence_number): (r.window_end_millis, r.watermark_millis, r.late) for r in got} == expected
