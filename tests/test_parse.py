@@ -224,3 +224,17 @@ def test_event_time_matches_model_on_tables(spark, data_root, which):
         if model.event_time_ms(r.timestamp, r.fb) != (r.ms, r.event_time_source)
     ]
     assert bad[:5] == []
+
+
+def test_fail_mode_stops_on_first_rejected_record(spark):
+    df = make_records(spark, [SAMPLE, "{bad"])
+    with pytest.raises(Exception, match="rejected record"):
+        readings.parse_readings(df, on_error="fail").collect()
+    assert readings.parse_readings(make_records(spark, [SAMPLE]), on_error="fail").count() == 1
+
+
+def test_decode_keeps_text_exactly(spark):
+    # Made-up payload bytes: a byte-order mark, a NUL, nothing at all and invalid UTF-8.
+    payloads = ["﻿{}", "a\x00b", "", b"\xff\xfe"]
+    got = {r.sequence_number: r.payload for r in ingest.decode_payload(make_records(spark, payloads)).collect()}
+    assert got == {"1000": "﻿{}", "1001": "a\x00b", "1002": "", "1003": None}
