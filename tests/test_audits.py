@@ -131,3 +131,39 @@ def test_sensor_health_report(spark, case):
         for r in batch.sensor_health_report(spark, root).collect()
     }
     assert got == expected
+
+
+def test_scan_lag_history_without_sequence_order(spark):
+    import random
+
+    from pulsegrid import schemas
+    from pulsegrid.operators import audit
+
+    rng = random.Random(3)
+    base = dt.datetime(2025, 6, 14, tzinfo=dt.timezone.utc)
+    records, scans = [], []
+    for i in range(400):
+        shard = f"shardId-{i % 2}"
+        arrival = base + dt.timedelta(seconds=rng.randrange(3600))
+        seq = str(rng.randrange(10**6, 10**7)) if i % 7 else "0" + str(rng.randrange(10**5))
+        records.append((arrival, "k", shard, seq, bytearray(b"{}")))
+    records += records[:30]
+    for j in range(40):
+        t = base + dt.timedelta(seconds=rng.randrange(4000))
+        pos = None if j % 9 == 0 else str(rng.randrange(10**6, 10**7))
+        scans.append((t, "stream", f"shardId-{j % 3}", pos, "active"))
+    rec_df = spark.createDataFrame(records, schemas.ENVELOPE)
+    scan_df = spark.createDataFrame(scans, schemas.SCAN_STATES)
+    once = {(r[2], r[3]): r for r in records}.values()
+    expected = {}
+    for t, _, shard, pos, _ in set(scans):
+        hits = [a for a, _, sh, s, _ in once if sh == shard and a <= t and (pos is None or int(s) > int(pos))]
+        expected[(t.replace(tzinfo=None), shard, pos)] = (len(hits), min(hits).replace(tzinfo=None) if hits else None)
+    for chunk in (5, 50, None):
+        got = {
+            (r.scan_time.replace(tzinfo=None), r.shard_id, r.sequence_number): (
+                r.records_behind, r.oldest_unread_arrival.replace(tzinfo=None) if r.oldest_unread_arrival else None
+            )
+            for r in audit.scan_lag_history(scan_df, rec_df, rows_per_chunk=chunk).collect()
+        }
+        assert got == expected, chunk
