@@ -121,8 +121,12 @@ def with_single_json_value(df: DataFrame, payload_col: str = "payload", out_col:
     """Add ``out_col``, the variant of ``payload_col`` when it is exactly one JSON value.
 
     Same test as :func:`single_json_value`, with each parse in its own
-    projection so it runs once per row.
+    projection so it runs once per row. Applies the session setting that keeps
+    the last of repeated keys (read when the plan is analysed).
     """
+    from pulsegrid.session import prepare_session
+
+    prepare_session(df.sparkSession)
     keep = [F.col(c) for c in df.columns]
     p = F.col(payload_col)
     wrapped = df.select(*keep, F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))).alias("_in_array"))

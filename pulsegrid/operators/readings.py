@@ -30,8 +30,9 @@ from pulsegrid.functions.payload import (
     truncate_to_int,
 )
 from pulsegrid.functions.metrics import counted
-from pulsegrid.operators.ingest import copies_once
 from pulsegrid.functions.ordering import utc_year
+from pulsegrid.operators.ingest import copies_once
+from pulsegrid.session import prepare_session
 
 ERROR_TYPES = ("invalid_utf8", "invalid_json", "not_object", "missing_sensor_id", "bad_measure")
 
@@ -87,6 +88,7 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     text could come from a string or from another JSON type (``{...}``,
     ``true``) is resolved by a second, variant parse of that record only.
     """
+    prepare_session(records.sparkSession)
     keep = [F.col(c) for c in records.columns]
     decoded = records.select(*keep, decode_utf8(F.col("data")).alias("payload"))
     keep = keep + [F.col("payload")]
