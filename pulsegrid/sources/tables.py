@@ -34,18 +34,30 @@ def _stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def spread(spark: SparkSession, df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over ``min_partitions`` tasks when its scan yields fewer.
+# Inputs up to this size may be spread over all cores with one shuffle.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(
+    spark: SparkSession, df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES
+) -> DataFrame:
+    """Spread a small ``df`` over ``min_partitions`` tasks when its scan yields fewer.
 
     A large landing folder already splits into many tasks and is returned as
-    it is; a small input (a single Parquet row group is read by one task) is
-    spread so that per-record parsing uses every core. Records are spread by
+    it is, and so is any input above ``max_bytes`` (by the optimizer's size
+    estimate), where a shuffle would cost more than it saves. A small input (a
+    single Parquet row group is read by one task) is spread so that
+    per-record parsing uses every core. Records are spread by
     ``(shard_id, sequence_number)``, which puts the copies of a record in one
     task: a later de-duplication finds its rows already partitioned and adds
     no second shuffle.
     """
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= target or _estimated_bytes(df) > max_bytes:
         return df
     if all(c in df.columns for c in schemas.RECORD_KEY):
         return df.repartition(target, *schemas.RECORD_KEY)
