@@ -7,6 +7,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulsegrid import schemas
@@ -177,3 +178,49 @@ def test_dual_path_outputs(spark, root):
     assert got["hot_view"] == batch.stored_view(spark, root).count()
     assert got["archive"] == batch.dedup_records(spark, root).count()
     assert got["aggregates"] == jobs.watermarked_aggregates(spark, root).count()
+
+
+def test_arrival_ordered_stream_within_allowed_error(spark, root):
+    from pulsegrid.operators import lateness
+
+    work = tempfile.mkdtemp(prefix="arrival-order-")
+    landing, target = f"{work}/landing", f"{work}/table"
+    records = tables.read_records(spark, f"{root}/stream_records.parquet")
+    order = Window.orderBy("approximate_arrival_timestamp", "shard_id", "sequence_number")
+    ranked = records.withColumn("_decile", F.ntile(10).over(order))
+    os.makedirs(landing)
+    for d in range(1, 11):
+        tmp = f"{work}/tmp{d}"
+        ranked.where(F.col("_decile") == d).drop("_decile").coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        dest = os.path.join(landing, f"part{d:02d}.parquet")
+        os.rename(os.path.join(tmp, part), dest)
+        stamp = time.time() - 1000 + d
+        os.utime(dest, (stamp, stamp))
+    source = tables.read_records(spark, landing, streaming=True, max_files_per_trigger=1)
+    sinks.append_aggregates(cold_path.watermarked_aggregates(source), target, f"{work}/checkpoint").awaitTermination()
+    got = {(r.sensor_id, r.event_time_millis): r for r in tables.read_aggregates(spark, target).collect()}
+
+    readings = cold.readings_once(records)
+    replay = lateness.replay_watermarks(readings).collect()
+    kept, dropped = {}, {}
+    for r in replay:
+        k = (r.sensor_id, r.window_end_millis)
+        bucket = dropped if r.late else kept
+        bucket.setdefault(k, []).append(r)
+    final_wm = max(r.event_time for r in replay).replace(tzinfo=dt.timezone.utc).timestamp() * 1000 - 10_000
+    batch_windows = {(r.sensor_id, r.event_time_millis): r for r in windows.tumbling_aggregates(readings).collect()}
+    for key, row in got.items():
+        assert key[1] <= final_wm
+        n_kept, n_dropped = len(kept.get(key, [])), len(dropped.get(key, []))
+        assert n_kept <= row.event_count <= n_kept + n_dropped, key
+        if n_dropped == 0:
+            b = batch_windows[key]
+            assert row.event_count == b.event_count
+            assert abs(row.avg_temperature - b.avg_temperature) <= 1e-9 * max(1, abs(b.avg_temperature))
+        elif row.event_count == n_kept:
+            mean = sum(r.temperature for r in kept[key]) / n_kept
+            assert abs(row.avg_temperature - mean) <= 1e-9 * max(1, abs(mean))
+    for key, rows in kept.items():
+        if key[1] <= final_wm:
+            assert key in got, key
