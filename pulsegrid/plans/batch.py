@@ -155,19 +155,16 @@ def _recent_view(
     reaches the Parquet scan, where row-group statistics skip older data.
     """
     records = _records(spark, root)
-    bounds = records.agg(
-        F.min("approximate_arrival_timestamp").alias("first"),
-        F.max("approximate_arrival_timestamp").alias("last"),
-    ).first()
-    if bounds["last"] is None:
+    arrival = F.col("approximate_arrival_timestamp")
+    last = records.agg(F.max(arrival)).first()[0]
+    if last is None:
         return _view_fields(spark, root)
     while True:
-        cutoff = bounds["last"] - horizon
-        recent = records.where(F.col("approximate_arrival_timestamp") >= F.lit(cutoff))
-        rows = ingest.copies_once(view.extract_typed_fields(recent))
+        cutoff = last - horizon
+        rows = ingest.copies_once(view.extract_typed_fields(records.where(arrival >= F.lit(cutoff))))
         if sensors is not None:
             rows = rows.where(F.col("sensor_id").isNotNull()).join(sensors, "sensor_id", "left_semi")
-        if cutoff <= bounds["first"] or rows.limit(n).count() >= n:
+        if rows.limit(n).count() >= n or records.where(arrival < F.lit(cutoff)).limit(1).count() == 0:
             return rows
         horizon = horizon * 4
 
