@@ -51,7 +51,7 @@ def copies_once(df: DataFrame) -> DataFrame:
     """
     return df.distinct()
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB), over the tables registered as views under their names.
 
 RECORDS_SQL = "SELECT approximate_arrival_timestamp, partition_key, shard_id, sequence_number, data FROM stream_records"
 

@@ -101,7 +101,7 @@ def metric_rollup(metrics: DataFrame) -> DataFrame:
         F.avg("value").alias("mean"),
     )
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB), over the tables registered as views under their names.
 
 LATEST_REFRESH_SQL = """
 SELECT database_name, schema_name, name,

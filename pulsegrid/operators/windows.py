@@ -121,7 +121,7 @@ def closed_windows_at_end(readings: DataFrame, delay_ms: int = 10_000, size_ms:
     return _split_at_final_watermark(readings, delay_ms, size_ms, open_side=False)
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB), over the tables registered as views under their names.
 
 MERGED_AGGREGATES_SQL = """
 SELECT sensor_id,

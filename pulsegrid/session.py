@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every pulsegrid plan needs. Repeated keys inside a JSON object keep
-# their last occurrence (the payload contract), instead of failing the parse.
+# their last occurrence, as the payload rules require, instead of failing the parse.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -19,6 +19,7 @@ from pulsegrid.streaming import cold_path, hot_path
 
 
 def _land(spark, folder, name, event_ms_list, start_seq, arrival_s=1_700_000_000):
+    """Write one landing file of made-up readings of sensor "k" at the given event times."""
     rows = []
     for i, ms in enumerate(event_ms_list):
         payload = f'{{"sensor_id": "k", "temperature": 1.0, "humidity": 1.0, "air_quality_index": 1, "timestamp": "{ms}"}}'
