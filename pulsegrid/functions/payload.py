@@ -1,12 +1,11 @@
-"""Column expressions over payload bytes and JSON text.
-
-Both parsers build on Spark's variant type: a payload is parsed once into a
-variant and fields are read from it by path, so nothing leaves the JVM.
-
-* The lenient parse (:func:`first_json_value`) reads the first JSON value at
-  the start of the text and ignores anything after it.
-* The strict parse (:func:`single_json_value`) accepts only text that is
-  exactly one JSON value, optionally surrounded by JSON white space.
+"""Column expressions over payload bytes and JSON text, all evaluated in the JVM.
+
+* :func:`with_single_json_value` is the strict check of the hot path: the
+  payload must be exactly one JSON value, optionally surrounded by JSON white
+  space; the value is kept as a variant, readable by path.
+* The cold path reads the first JSON value at the start of the text and
+  ignores what follows; it uses ``from_json`` (see
+  :mod:`pulsegrid.operators.readings`) with the patterns and type tests here.
 """
 
 from __future__ import annotations
@@ -35,57 +34,10 @@ def decode_utf8(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def first_json_value(payload: Column) -> Column:
-    """Variant of the first JSON value in ``payload``; trailing text is ignored."""
-    return F.try_parse_json(payload)
-
-
-def single_json_value(payload: Column) -> Column:
-    """Variant of ``payload`` when it is exactly one JSON value, else NULL.
-
-    The parser ignores text after the first value, so the text is parsed
-    inside an array and, when it holds a closing bracket, inside an object as
-    well. Trailing text that survives the array wrapper has to start with
-    ``]``, which breaks the object wrapper, so only a single value passes both.
-    """
-    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    first = F.try_variant_get(in_array, "$[0]", "variant")
-    single = first.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull()
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), payload, F.lit("}")))
-    closed = (F.instr(payload, "]") == 0) | in_object.isNotNull()
-    return F.when(single & closed, first)
-
-
 def starts_with_object(payload: Column) -> Column:
     return payload.rlike(OBJECT_START)
 
 
-def has_first_value(payload: Column, parsed: Column) -> Column:
-    """True when a JSON value starts the text, whatever follows it.
-
-    ``parsed`` is :func:`first_json_value` of the payload. The parser also
-    rejects a root scalar glued to trailing text (``1]``), so texts that do
-    not open an object are tested for a leading scalar as well.
-    """
-    return parsed.isNotNull() | (~starts_with_object(payload) & payload.rlike(SCALAR_START))
-
-
-def field(value: Column, key: str) -> Column:
-    """Variant of top-level ``key``; SQL NULL when absent or not an object."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
-
-
-def is_absent(value: Column) -> Column:
-    """True for a missing key (SQL NULL) or a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def field_or_alias(value: Column, key: str, alias: str) -> Column:
-    """``key``, or ``alias`` when ``key`` is absent or null."""
-    primary = field(value, key)
-    return F.when(is_absent(primary), field(value, alias)).otherwise(primary)
-
-
 def json_type(value: Column) -> Column:
     """Type name of a variant: STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, VOID, OBJECT<..>, ARRAY<..>."""
     return F.schema_of_variant(value)
@@ -99,12 +51,6 @@ def is_container_type(type_name: Column) -> Column:
     return type_name.startswith("OBJECT") | type_name.startswith("ARRAY")
 
 
-def text_of(value: Column) -> Column:
-    """A scalar's text: a string unescaped, a number or boolean as text,
-    an object or array as JSON text; NULL for a JSON null."""
-    return F.try_variant_get(value, "$", "string")
-
-
 def numeric_text(text: Column) -> Column:
     """``text`` as a double when it is exactly a JSON number, else NULL."""
     return F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
@@ -120,9 +66,13 @@ def truncate_to_int(value: Column) -> Column:
 def with_single_json_value(df: DataFrame, payload_col: str = "payload", out_col: str = "_value") -> DataFrame:
     """Add ``out_col``, the variant of ``payload_col`` when it is exactly one JSON value.
 
-    Same test as :func:`single_json_value`, with each parse in its own
-    projection so it runs once per row. Applies the session setting that keeps
-    the last of repeated keys (read when the plan is analysed).
+    The variant parser ignores text after the first value, so the text is
+    parsed inside an array and, when it holds a closing bracket, inside an
+    object as well. Trailing text that survives the array wrapper has to start
+    with ``]``, which breaks the object wrapper, so only a single value passes
+    both. Each parse sits in its own projection so it runs once per row, and
+    the session setting that keeps the last of repeated keys is applied (it is
+    read when the plan is analysed).
     """
     from pulsegrid.session import prepare_session
 
