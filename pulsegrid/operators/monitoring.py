@@ -80,6 +80,38 @@ def shard_scan_state(records: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
+def scan_position_regressions(scans: DataFrame) -> DataFrame:
+    """Recorded read positions that move backwards within a shard.
+
+    Scans of a shard are taken in time order (ties by position); a row whose
+    position is below the greatest position recorded before it is a
+    regression: the view was reset or a stale reader reported. ``previous_max``
+    is that earlier greatest position. A missing position after a recorded
+    one counts as a regression too. The window runs over the scan log of one
+    shard, one row per refresh.
+    """
+    once = scans.select("scan_time", "stream_name", "shard_id", "sequence_number").distinct()
+    key = sequence_key(F.col("sequence_number"))
+    keyed = once.withColumn("_key", key)
+    earlier = (
+        Window.partitionBy("shard_id")
+        .orderBy("scan_time", "_key")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    best = F.max(F.struct(F.col("_key").alias("k"), F.col("sequence_number").alias("s"))).over(earlier)
+    marked = keyed.withColumn("_best", best)
+    best_key = F.col("_best.k")
+    pk = F.col("_key")
+    has_best = F.col("_best").isNotNull() & F.col("_best.s").isNotNull()
+    below = F.col("sequence_number").isNull() | (pk.digits < best_key.digits) | (
+        (pk.digits == best_key.digits) & (pk.value < best_key.value)
+    )
+    return marked.where(has_best & below).select(
+        "scan_time", "stream_name", "shard_id", "sequence_number",
+        F.col("_best.s").alias("previous_max"),
+    )
+
+
 def throughput_alarms(metrics: DataFrame, period_ms: int = 60_000, threshold: float = 0.0) -> DataFrame:
     """Per stream, throughput-exceeded metric and period: the sum and whether it alarms."""
     points = metrics.where(F.col("metric_name").isin(*THROUGHPUT_METRICS))

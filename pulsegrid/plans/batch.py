@@ -214,6 +214,12 @@ def shard_scan_state(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.shard_scan_state(_records(spark, root), scans)
 
 
+def scan_position_regressions(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    scans = tables.read_scan_states(spark, tables.table_path(root, "scan_states"))
+    return monitoring.scan_position_regressions(scans)
+
+
 def scan_lag_history(spark: SparkSession, root: str) -> DataFrame:
     scans = tables.read_scan_states(spark, tables.table_path(root, "scan_states"))
     return audit.scan_lag_history(scans, _records(spark, root))

@@ -167,3 +167,26 @@ def test_scan_lag_history_without_sequence_order(spark):
             for r in audit.scan_lag_history(scan_df, rec_df, rows_per_chunk=chunk).collect()
         }
         assert got == expected, chunk
+
+
+def test_scan_position_regressions(spark):
+    from pulsegrid import schemas
+    from pulsegrid.operators import monitoring
+
+    base = dt.datetime(2025, 6, 14, tzinfo=dt.timezone.utc)
+    at = lambda m: base + dt.timedelta(minutes=m)
+    # Made-up scan log: shard 0 goes back once, shard 1 loses its position, shard 2 only advances.
+    rows = [
+        (at(0), "s", "shard-0", "100", "active"), (at(1), "s", "shard-0", "150", "active"),
+        (at(2), "s", "shard-0", "120", "active"), (at(3), "s", "shard-0", "150", "active"),
+        (at(3), "s", "shard-0", "150", "active"),
+        (at(0), "s", "shard-1", None, None), (at(1), "s", "shard-1", "9", "active"),
+        (at(2), "s", "shard-1", None, "idle"), (at(3), "s", "shard-1", "10", "active"),
+        (at(0), "s", "shard-2", "5", "active"), (at(1), "s", "shard-2", "5", "throttled"),
+        (at(2), "s", "shard-2", "10", "active"),
+    ]
+    got = sorted(
+        (r.shard_id, r.sequence_number, r.previous_max)
+        for r in monitoring.scan_position_regressions(spark.createDataFrame(rows, schemas.SCAN_STATES)).collect()
+    )
+    assert got == [("shard-0", "120", "150"), ("shard-1", None, "9")]
