@@ -39,3 +39,22 @@ def test_refresh_log_feeds_monitoring(spark):
     reliability = monitoring.refresh_reliability(log).collect()[0]
     assert (reliability.attempts, reliability.succeeded, reliability.failed) == (2, 2, 0)
     assert reliability.longest_gap_seconds is not None and reliability.longest_gap_seconds > 0
+
+
+def test_quarantine_and_archive_folder_layout(spark, sf001):
+    from pulsegrid.operators import ingest, readings
+
+    work = tempfile.mkdtemp(prefix="layout-")
+    records = tables.read_records(spark, f"{sf001}/stream_records.parquet")
+    once = ingest.dedup_records(records)
+    sinks.route_errors(readings.rejected_records(once), f"{work}/quarantine")
+    sinks.archive_raw(once, f"{work}/archive")
+    kinds = sorted(d for d in os.listdir(f"{work}/quarantine") if not d.startswith(("_", ".")))
+    assert kinds and all(d.startswith("error_type=") for d in kinds)
+    assert set(kinds) <= {f"error_type={e}" for e in readings.ERROR_TYPES}
+    for d in kinds:
+        assert all(y.startswith("year=") for y in os.listdir(f"{work}/quarantine/{d}") if not y.startswith(("_", ".")))
+    years = [d for d in os.listdir(f"{work}/archive") if not d.startswith(("_", "."))]
+    assert years == ["year=2025"]
+    files = [f for f in os.listdir(f"{work}/archive/year=2025") if f.endswith(".parquet")]
+    assert files and all(".gz." in f for f in files)
