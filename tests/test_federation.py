@@ -124,3 +124,26 @@ def test_recent_window_widens_until_enough(spark, data_root):
     ).collect()
     for n in (700, 5000):
         assert batch.latest_readings(spark, root, n=n).collect() == full[:n]
+
+
+def test_rounding_matches_decimal_away_from_zero(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(5)
+    values = [round(rng.uniform(-500, 500), rng.randrange(1, 7)) for _ in range(2000)]
+    values += [x / 1000 for x in range(-3000, 3000, 5)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = {r.x: (r.d, r.p) for r in df.select(
+        "x",
+        federation.round_deviation(F.col("x")).alias("d"),
+        federation.round_deviation(F.col("x"), parity=True).alias("p"),
+    ).collect()}
+    for v in values:
+        exact = Decimal(repr(v))
+        cents, whole = exact.quantize(Decimal("0.01"), ROUND_HALF_UP), exact.quantize(Decimal("1"), ROUND_HALF_UP)
+        near_cent = abs(abs(exact * 100) % 1 - Decimal("0.5")) < Decimal("1e-7")
+        near_whole = abs(abs(exact) % 1 - Decimal("0.5")) < Decimal("1e-9")
+        d, p = got[v]
+        assert d == cents or (near_cent and abs(d - cents) == Decimal("0.01")), v
+        assert p == whole or (near_whole and abs(p - whole) == 1), v
