@@ -225,3 +225,22 @@ def test_arrival_ordered_stream_within_allowed_error(spark, root):
     for key, rows in kept.items():
         if key[1] <= final_wm:
             assert key in got, key
+
+
+def test_interval_trigger_runs_until_stopped(spark):
+    work = tempfile.mkdtemp(prefix="interval-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    _land(spark, landing, "a", [1000, 2000, 130000], start_seq=0)
+    started = cold_path.run_cold_path(
+        tables.read_records(spark, landing, streaming=True), f"{work}/t", f"{work}/q", f"{work}/c",
+        trigger="1 second",
+    )
+    try:
+        for q in started:
+            q.processAllAvailable()
+        assert all(q.isActive for q in started)
+    finally:
+        for q in started:
+            q.stop()
+    assert _windows(spark, f"{work}/t") == [(60000, 2)]
