@@ -58,3 +58,23 @@ def test_quarantine_and_archive_folder_layout(spark, sf001):
     assert years == ["year=2025"]
     files = [f for f in os.listdir(f"{work}/archive/year=2025") if f.endswith(".parquet")]
     assert files and all(".gz." in f for f in files)
+
+
+def test_failed_refresh_is_logged(spark):
+    work = tempfile.mkdtemp(prefix="refresh-fail-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    # A made-up landing file that is not Parquet, so the refresh fails.
+    with open(f"{landing}/broken.parquet", "wb") as f:
+        f.write(b"not a parquet file")
+    try:
+        hot_path.refresh_view(
+            spark, tables.read_records(spark, landing, streaming=True), f"{work}/v", f"{work}/c", f"{work}/log",
+            name="live_readings_broken",
+        )
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    log = hot_path.read_refresh_log(spark, f"{work}/log").collect()
+    assert [(r.name, r.state) for r in log] == [("live_readings_broken", "Failed")]
