@@ -97,3 +97,70 @@ class SpanHash:
 
     def __call__(self, start, end) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * SpanHash._down[start])
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` in each row's part; 0 for empty rows."""
+    out = np.zeros(len(offsets) - 1, values.dtype if values.dtype.kind == "f" else np.int64)
+    full = np.flatnonzero(np.diff(offsets))
+    if len(full):
+        out[full] = np.add.reduceat(values, offsets[full], dtype=out.dtype)
+    return out
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and, per row, where its words start in them.
+
+    ``letters`` maps each byte to 0 if it separates words, else to the byte that
+    it counts as. Words never cross rows.
+    """
+    codes = letters[data]
+    inside = codes != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    row_starts = offsets[:-1][np.diff(offsets) > 0]
+    begins[row_starts] = inside[row_starts]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    if len(SpanHash._up) < len(data) + 1:
+        SpanHash(data)
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)])) if starts[0] == 0 else None
+    if place is None:
+        place = np.r_[np.zeros(starts[0], np.int64), np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)]))]
+    spread = np.r_[np.uint64(0), mixed(np.arange(1, 256, dtype=np.uint64))]
+    return mixed(np.add.reduceat(spread[codes] * SpanHash._up[place], starts)), np.searchsorted(starts, offsets)
+
+
+def gram_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``size`` words within a row, and the place of its first word."""
+    n = len(words) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    total = np.full(n, size, np.uint64)
+    for i in range(size):
+        total = total * np.uint64(MULTIPLIER) + words[i : i + n]
+    row_ends = np.repeat(offsets[1:], np.diff(offsets))[:n]
+    at = np.flatnonzero(row_ends - np.arange(n) >= size)
+    return mixed(total)[at], at
+
+
+def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 bytes, and where each row's start in them. Broken sequences give some code point."""
+    leads = (data & 0xC0) != 0x80
+    ahead = np.r_[data, np.zeros(3, np.uint8)].astype(np.uint32)
+    at = np.flatnonzero(leads)
+    points = ahead[at]
+    for least, size, bits in ((0xC0, 2, 0x1F), (0xE0, 3, 0x0F), (0xF0, 4, 0x07)):
+        wide = np.flatnonzero(ahead[at] >= least)
+        value = ahead[at[wide]] & bits
+        for i in range(1, size):
+            value = value << 6 | ahead[at[wide] + i] & 0x3F
+        points[wide] = value
+    return points, np.searchsorted(at, offsets)
+
+
+def lower_table() -> np.ndarray:
+    """Lower-case form of each code point below 2^16, where that is a single code point."""
+    lower = (chr(i).lower() for i in range(1 << 16))
+    return np.array([ord(c) if len(c) == 1 else i for i, c in enumerate(lower)], np.uint32)
