@@ -30,7 +30,7 @@ REPEAT_WORDS = 8
 
 # Width of a language's band on each side of the median log-perplexity, in
 # median absolute deviations, and the least deviation assumed.
-BAND = 8.0
+BAND = 6.0
 LEAST_DEVIATION = 0.02
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -145,7 +145,7 @@ def repeated_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     row = np.searchsorted(offsets, at, "right").astype(np.uint64)
     own = mixed(grams ^ mixed(row))
     order = np.argsort(own, kind="stable")
-    same = np.r_[False, own[order][1:] == own[order][:-1], False]
+    same = np.r_[False, own[order][1:] == own[order][:-1], False][: len(own) + 1]
     edges = np.zeros(len(words) + REPEAT_WORDS + 1, np.int64)
     begins = at[order[same[:-1] | same[1:]]]
     np.add.at(edges, begins, 1)

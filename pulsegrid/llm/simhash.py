@@ -120,6 +120,18 @@ def near_duplicates(
     )
 
 
+def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest key.
+
+    Rows without a key cannot be told apart by it and all stay. Of rows that
+    repeat a key one stays.
+    """
+    named = docs.where(F.col(key).isNotNull())
+    found = near_duplicates(named, key, text).where(F.col(key) == F.col("component_id"))
+    first = named.join(found.select(F.col(key).alias("_first")).distinct(), F.col(key) == F.col("_first"), "left_semi").dropDuplicates([key])
+    return first.unionByName(docs.where(F.col(key).isNull()))
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the smallest document that near-duplicate links reach from it."""
     return near_duplicates(read_documents(spark, root))

@@ -33,6 +33,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pulsegrid.llm.common import SpanHash, read_documents, struct_of, utf8_chunks
 from pulsegrid.session import materialize
@@ -335,6 +336,12 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
+@F.arrow_udf(StringType())
+def readable(data: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text, without characters that a cut has left incomplete."""
+    return pa.array([None if d.as_py() is None else d.as_py().decode("utf-8", "ignore") for d in data], pa.string())
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", min_bytes: int = MIN_BYTES, spread: int = SPREAD) -> DataFrame:
     """``docs`` with what is left of each text once passages that repeat in the corpus are gone.
 
