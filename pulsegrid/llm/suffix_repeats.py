@@ -313,7 +313,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, spread: int = S
     spans = whole.select("text_key", "start", "end")
     for part in _edge_repeats(edges, spread - 1):
         spans = spans.unionByName(part.select("text_key", "start", (F.col("last") + min_bytes).alias("end")))
-    return spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Copies of a text report the same spans, which count once.
+    return spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 @F.arrow_udf(struct_of(kept="binary", n_removed="long", n_spans="long"))
