@@ -28,13 +28,16 @@ def dedup_records(records: DataFrame, horizon: str = "24 hours") -> DataFrame:
     """Each ``(shard_id, sequence_number)`` once.
 
     Redelivered copies are equal in every column, so any copy may survive;
-    retried sends carry a new sequence number and stay. On a stream, state is
-    kept for ``horizon`` of arrival time, the broker's retention.
+    retried sends carry a new sequence number and stay. On a stream, a record
+    is remembered for ``horizon`` from when it was read. Nothing is dropped for
+    its age: a catch-up over old records keeps them all.
     """
     if records.isStreaming:
         return (
-            records.withWatermark("approximate_arrival_timestamp", horizon)
+            records.withColumn("_read_at", F.current_timestamp())
+            .withWatermark("_read_at", horizon)
             .dropDuplicatesWithinWatermark(RECORD_KEY)
+            .drop("_read_at")
         )
     return copies_once(records)
 

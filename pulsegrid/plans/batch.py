@@ -250,7 +250,11 @@ def ingest_latency_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_record_summary(spark: SparkSession, root: str) -> DataFrame:
-    rejected = ingest.copies_once(cold.rejected_records(_records(spark, root)))
+    # Only what the summary counts is shuffled, never the payloads.
+    rejected = cold.rejected_records(_records(spark, root)).select(
+        "error_type", "shard_id", "sequence_number", "approximate_arrival_timestamp"
+    )
+    rejected = ingest.copies_once(rejected)
     return audit.rejected_record_summary(rejected)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from pulsegrid.functions.metrics import counted
 from pulsegrid.operators import ingest, readings as cold, tap, windows
 from pulsegrid.session import prepare_session, run_folder
 from pulsegrid.sinks import tables as sinks
@@ -72,7 +71,7 @@ def resume_aggregation(spark: SparkSession, root: str) -> DataFrame:
 def route_errors(spark: SparkSession, root: str) -> DataFrame:
     """File rejected records by error type and year from the stream; the filed rows."""
     work = run_folder(spark, "quarantine")
-    rejected = cold.rejected_records(ingest.dedup_records(_source(spark, root)))
+    rejected = ingest.dedup_records(cold.rejected_records(_source(spark, root)))
     sinks.route_errors(rejected, f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
     return sinks.read_quarantine(spark, f"{work}/quarantine").select(
         "error_type", "year", "shard_id", "sequence_number", "data"
@@ -156,7 +155,8 @@ def ensure_aggregate_table(spark: SparkSession, root: str) -> DataFrame:
 
 def debug_tap(spark: SparkSession, root: str) -> DataFrame:
     """Window averages with every row printed and a named count of parsed readings."""
-    readings = counted(cold.readings_once(_source(spark, root, streaming=False)), "parsed_readings")
+    readings = cold.readings_once(_source(spark, root, streaming=False))
+    readings = readings.observe("parsed_readings", F.count(F.lit(1)).alias("rows"))
     return tap.debug_tap(windows.tumbling_aggregates(readings))
 
 

@@ -81,7 +81,7 @@ def run_cold_path(
     Each output keeps its own checkpoint, so a restart on the same
     ``checkpoint_root`` resumes from the saved offsets and open windows.
     """
-    rejected = cold.rejected_records(ingest.dedup_records(records))
+    rejected = ingest.dedup_records(cold.rejected_records(records))
     aggregates = watermarked_aggregates(records)
     started = [
         sinks.route_errors(rejected, quarantine, f"{checkpoint_root}/quarantine", trigger),

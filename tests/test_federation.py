@@ -111,7 +111,7 @@ def test_salted_join_equals_broadcast_join(spark, sf001):
     view = batch.stored_view(spark, sf001).drop("raw_payload")
     aggs = spark.read.parquet(f"{sf001}/sensor_aggregates.parquet")
     plain = federation.join_live_history(view, aggs)
-    salted = federation.join_live_history(view, aggs, broadcast_rows=0, rows_per_task=10_000)
+    salted = federation.join_live_history(view, aggs, readings_per_task=50)
     key = lambda r: tuple(r)
     assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
 

@@ -244,3 +244,20 @@ def test_interval_trigger_runs_until_stopped(spark):
         for q in started:
             q.stop()
     assert _windows(spark, f"{work}/t") == [(60000, 2)]
+
+
+def test_old_arrivals_are_kept(spark):
+    """A catch-up reads records days older than those before it: each is kept once everywhere."""
+    work = tempfile.mkdtemp(prefix="old-arrivals-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    now, days = 1_700_000_000, 3 * 86_400
+    for i, (seq, arrival) in enumerate([(0, now), (1, now), (2, now - days), (3, now - days), (2, now - days)]):
+        _land(spark, landing, f"f{i}", [1000], start_seq=seq, arrival_s=arrival - seq)
+        os.utime(os.path.join(landing, f"f{i}.parquet"), (time.time() - 100 + i,) * 2)
+    source = tables.read_records(spark, landing, streaming=True, max_files_per_trigger=1)
+    once = ingest.dedup_records(source)
+    sinks.archive_raw(once, f"{work}/archive", f"{work}/archive-checkpoint").awaitTermination()
+    assert sinks.read_archive(spark, f"{work}/archive").count() == 4
+    view = hot_path.refresh_view(spark, source, f"{work}/view", f"{work}/view-checkpoint", f"{work}/log")
+    assert sorted(r.sequence_number for r in view.collect()) == ["0", "1", "2", "3"]
