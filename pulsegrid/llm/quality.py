@@ -220,7 +220,7 @@ def keep_good(docs: DataFrame, text: str = "text", language: str = "lang") -> Da
     Null and empty texts have no words and go.
     """
     measured = docs.withColumn("_measures", measures(docs.sparkSession, text, fit(docs, text)))
-    narrow = measured.select(F.col(language).alias("lang"), "_measures.*")
+    narrow = measured.select(F.col(language).alias("lang"), "_measures.*").checkpoint()
     judged = judge(measured.select(F.struct(*docs.columns).alias("row"), F.col(language).alias("lang"), "_measures.*"), perplexity_bands(narrow))
     return judged.where("kept").select("row.*")
 
