@@ -4,7 +4,7 @@ Rules decide where one fits. For all other pages, trust spreads from hosts with
 allowed pages along links (personalised PageRank), because good hosts link to good
 hosts. Distrust spreads from hosts with blocked pages against the links, because a
 host answers for what it links to. A host and its parent domain count as linked
-both ways. A host whose distrust outweighs its trust is blocked.
+both ways. A host is blocked if its distrust is above average and outweighs its trust.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def judge_pages(
     """``(key, host, path, rule, verdict, trust, distrust)`` for each row of ``pages``.
 
     A page that no rule fits gets its host's verdict: block if distrust exceeds
-    ``threshold`` times trust, else allow. Hosts that no seed reaches, and pages
+    ``threshold`` times trust and an even share among all hosts, else allow. Hosts that no seed reaches, and pages
     without a host, are allowed. Null pages of a host link nowhere.
     """
     host, path = host_and_path(url)
@@ -129,13 +129,15 @@ def judge_pages(
     graph = host_links(parsed).unionByName(parent_links(parsed))
     scores = spread(seeds, graph.groupBy("source", "target").agg(F.sum("links").alias("links"))).groupBy(F.col("host").alias("of"))
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    hosts = scores.agg(score("trust"), score("distrust"))
+    hosts = materialize(scores.agg(score("trust"), score("distrust")), "hosts")
+    even = 1 / max(hosts.count(), 1)
+    bad = (F.col("distrust") > threshold * F.col("trust")) & (F.col("distrust") > even)
     names = F.array(*[F.lit(f"{r.host}{r.path}") for r in rules])
     return (
         parsed.drop("html").join(hosts, F.col("host") == F.col("of"), "left")
         .select(
             F.col("key").alias(key), "host", "path", F.get(names, F.col("rule")).alias("rule"),
-            F.coalesce(verdict, F.when(F.col("distrust") > threshold * F.col("trust"), "block").otherwise("allow")).alias("verdict"),
+            F.coalesce(verdict, F.when(bad, "block").otherwise("allow")).alias("verdict"),
             F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
         )
     )
