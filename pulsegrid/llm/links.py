@@ -112,7 +112,7 @@ def judge_pages(
     """``(key, host, path, rule, verdict, trust, distrust)`` for each row of ``pages``.
 
     A page that no rule fits gets its host's verdict: block if distrust exceeds
-    ``threshold`` times trust and an even share among all hosts, else allow. Hosts that no seed reaches, and pages
+    ``threshold`` times trust and the average host's, else allow. Hosts that no seed reaches, and pages
     without a host, are allowed. Null pages of a host link nowhere.
     """
     host, path = host_and_path(url)
@@ -130,8 +130,8 @@ def judge_pages(
     scores = spread(seeds, graph.groupBy("source", "target").agg(F.sum("links").alias("links"))).groupBy(F.col("host").alias("of"))
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     hosts = materialize(scores.agg(score("trust"), score("distrust")), "hosts")
-    even = 1 / max(hosts.count(), 1)
-    bad = (F.col("distrust") > threshold * F.col("trust")) & (F.col("distrust") > even)
+    average = hosts.agg(F.avg("distrust")).first()[0] or 0.0
+    bad = (F.col("distrust") > threshold * F.col("trust")) & (F.col("distrust") > average)
     names = F.array(*[F.lit(f"{r.host}{r.path}") for r in rules])
     return (
         parsed.drop("html").join(hosts, F.col("host") == F.col("of"), "left")
