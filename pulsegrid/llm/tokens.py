@@ -78,7 +78,7 @@ def decoded(spark: SparkSession, ids: str | Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
         encoding = encoder(shared.value)
-        return pa.array([encoding.decode_bytes(r.as_py() or []) for r in rows], pa.binary())
+        return pa.array([encoding.decode_bytes(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows], pa.binary())
 
     return data(ids)
 
