@@ -19,6 +19,13 @@ from pulsegrid.functions.metrics import counted
 # zeros, optional fraction, optional exponent; no spaces.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# A number as the value of a key that is read as text. What follows it shows
+# that the number is complete, so quoting it never makes a broken payload valid.
+TEXT_KEY_NUMBER = (
+    r'("(?:sensor_id|sensorId|timestamp)"[ \t\r\n]*:[ \t\r\n]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])"
+)
+
 # JSON white space before a value.
 OBJECT_START = r"^[ \t\r\n]*\{"
 
@@ -34,6 +41,20 @@ def decode_utf8(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
+def has_text_key_number(payload: Column) -> Column:
+    """Whether a sensor id or timestamp may be written as a number."""
+    return payload.rlike(TEXT_KEY_NUMBER)
+
+
+def numbers_as_text(payload: Column) -> Column:
+    """The payload with quotes around sensor ids and timestamps that are numbers.
+
+    JSON readers return a number's value, not its spelling: ``20.50`` would read
+    back as ``20.5`` and merge with another sensor. Quoted, it stays as written.
+    """
+    return F.regexp_replace(payload, TEXT_KEY_NUMBER, '$1"$2"')
+
+
 def starts_with_object(payload: Column) -> Column:
     return payload.rlike(OBJECT_START)
 

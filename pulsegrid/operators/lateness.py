@@ -79,12 +79,6 @@ def drop_late_readings(readings: DataFrame, delay_ms: int = 10_000, size_ms: int
     )
 
 
-def kept_readings(readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS) -> DataFrame:
-    """The readings a record-by-record replay keeps."""
-    replayed = replay_watermarks(readings, delay_ms, size_ms)
-    return replayed.where(~F.col("late")).select(*readings.columns)
-
-
 def late_reading_report(readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS) -> DataFrame:
     """Per sensor: readings, late readings and the greatest lateness in milliseconds."""
     replayed = replay_watermarks(readings, delay_ms, size_ms)

@@ -26,6 +26,7 @@ from pulsegrid.functions.payload import (
     is_container_type,
     is_number_type,
     json_type,
+    numbers_as_text,
     starts_with_object,
     truncate_to_int,
 )
@@ -94,7 +95,7 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     keep = keep + [F.col("payload")]
     p = F.col("payload")
     parsed = decoded.select(
-        *keep, F.from_json(p, COLD_FIELDS, JSON_OPTIONS).alias("_j"), starts_with_object(p).alias("_is_object")
+        *keep, F.from_json(numbers_as_text(p), COLD_FIELDS, JSON_OPTIONS).alias("_j"), starts_with_object(p).alias("_is_object")
     )
     j = F.col("_j")
     is_object = F.col("_is_object")

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.metrics import counted
 from pulsegrid.functions.ordering import sequence_key
-from pulsegrid.functions.payload import decode_utf8, numeric_text, truncate_to_int, with_single_json_value
+from pulsegrid.functions.payload import (
+    decode_utf8,
+    has_text_key_number,
+    numbers_as_text,
+    numeric_text,
+    truncate_to_int,
+    with_single_json_value,
+)
 from pulsegrid.schemas import METADATA_COLUMNS
 
 # Length caps of the view's text columns.
@@ -27,13 +34,20 @@ def _key_text(value: Column, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "string")
 
 
+def _written_text(value: Column, key: str) -> Column:
+    """Text of ``key`` with numbers as written; only payloads with such a number are parsed again."""
+    payload = F.col("payload")
+    again = F.try_parse_json(numbers_as_text(payload))
+    return F.when(has_text_key_number(payload), _key_text(again, key)).otherwise(_key_text(value, key))
+
+
 def _typed_fields(value: Column) -> list[Column]:
     """The five fields of the view. Callers end the projection with an observed
     count, so the fields are computed once per record even when a fan-out join
     consumes the rows (generated code would otherwise re-evaluate them per match)."""
     return [
-        F.substring(_key_text(value, "sensor_id"), 1, SENSOR_ID_CHARS).alias("sensor_id"),
-        F.substring(_key_text(value, "timestamp"), 1, EVENT_TIMESTAMP_CHARS).alias("event_timestamp"),
+        F.substring(_written_text(value, "sensor_id"), 1, SENSOR_ID_CHARS).alias("sensor_id"),
+        F.substring(_written_text(value, "timestamp"), 1, EVENT_TIMESTAMP_CHARS).alias("event_timestamp"),
         numeric_text(_key_text(value, "temperature")).alias("temperature"),
         numeric_text(_key_text(value, "humidity")).alias("humidity"),
         truncate_to_int(numeric_text(_key_text(value, "air_quality_index"))).alias("air_quality_index"),

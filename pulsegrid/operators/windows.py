@@ -39,18 +39,6 @@ def tumbling_aggregates(readings: DataFrame, size_ms: int = MINUTE_MS) -> DataFr
     return keyed.groupBy("sensor_id", "event_time_millis").agg(*_means()).select(*AGGREGATE_COLUMNS)
 
 
-def watermarked_aggregates(
-    readings: DataFrame, delay: str = "10 seconds", size_ms: int = MINUTE_MS
-) -> DataFrame:
-    """Tumbling aggregates that tolerate ``delay`` of disorder.
-
-    In append mode each window is emitted once, when the watermark (greatest
-    event time seen minus ``delay``) passes its end; later readings for a
-    closed window are dropped.
-    """
-    return tumbling_aggregates(readings.withWatermark("event_time", delay), size_ms)
-
-
 def _required(col: str) -> Column:
     return F.when(F.col(col).isNull(), F.raise_error(F.lit(f"aggregate column {col} is NULL"))).otherwise(
         F.col(col)
@@ -92,10 +80,11 @@ def hourly_sensor_rollup(aggregates: DataFrame) -> DataFrame:
     return merge_aggregates(aggregates.withColumn("hour_start", hour), ["sensor_id", "hour_start"])
 
 
-def _windows_with_latest(readings: DataFrame, size_ms: int) -> DataFrame:
+def windows_with_latest(readings: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
+    """Tumbling aggregates with ``latest_ms``, the greatest event time in each window."""
     keyed = readings.withColumn("event_time_millis", window_end_millis(F.col("event_time"), size_ms))
     return keyed.groupBy("sensor_id", "event_time_millis").agg(
-        *_means(), F.max(F.unix_millis("event_time")).alias("_latest_ms")
+        *_means(), F.max(F.unix_millis("event_time")).alias("latest_ms")
     )
 
 
@@ -103,8 +92,8 @@ def _split_at_final_watermark(readings: DataFrame, delay_ms: int, size_ms: int,
     # The final watermark comes from the per-window latest event time, so the
     # scalar subquery reuses the aggregation's shuffle instead of re-reading
     # every reading.
-    windows = _windows_with_latest(readings, size_ms)
-    final = windows.select(F.max("_latest_ms") - F.lit(delay_ms)).scalar()
+    windows = windows_with_latest(readings, size_ms)
+    final = windows.select(F.max("latest_ms") - F.lit(delay_ms)).scalar()
     end = F.col("event_time_millis")
     kept = windows.where(end > final if open_side else end <= final)
     return kept.select(*AGGREGATE_COLUMNS)

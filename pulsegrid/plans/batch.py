@@ -12,14 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.operators import audit, federation, ingest, lateness, monitoring, readings as cold, view, windows
+from pulsegrid.operators import audit, federation, ingest, lateness, monitoring, readings as cold, reports, view, windows
 from pulsegrid.session import materialize, prepare_session
 from pulsegrid.sources import tables
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
-    return tables.read_records(spark, tables.table_path(root, "stream_records"))
+    cores = spark.sparkContext.defaultParallelism
+    return tables.read_records(spark, tables.table_path(root, "stream_records"), min_partitions=cores)
 
 
 def _aggregates(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +250,19 @@ def ingest_latency_profile(spark: SparkSession, root: str) -> DataFrame:
     return audit.ingest_latency_profile(_readings(spark, root))
 
 
+def window_revision_report(spark: SparkSession, root: str) -> DataFrame:
+    stored = tables.read_aggregates(spark, tables.table_path(root, "live_aggregates"))
+    return reports.window_revision_report(stored, _readings(spark, root))
+
+
+def air_quality_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.air_quality_episodes(windows.tumbling_aggregates(_readings(spark, root)))
+
+
+def sensor_silence_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sensor_silence_report(cold.parse_readings(_records(spark, root)))
+
+
 def rejected_record_summary(spark: SparkSession, root: str) -> DataFrame:
     # Only what the summary counts is shuffled, never the payloads.
     rejected = cold.rejected_records(_records(spark, root)).select(
@@ -277,5 +291,5 @@ def event_time_source_counts(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "dt",
     "annotations", "DataFrame", "SparkSession", "F", "audit", "federation", "ingest", "lateness",
-    "monitoring", "cold", "view", "windows", "prepare_session", "materialize", "tables",
+    "monitoring", "cold", "reports", "view", "windows", "prepare_session", "materialize", "tables",
 )]

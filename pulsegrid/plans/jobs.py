@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from pulsegrid.operators import ingest, readings as cold, tap, windows
+from pulsegrid.functions.ordering import utc_year
+from pulsegrid.operators import ingest, readings as cold, reports, tap, windows
+from pulsegrid.schemas import RECORD_KEY
 from pulsegrid.session import prepare_session, run_folder
 from pulsegrid.sinks import tables as sinks
 from pulsegrid.sources import tables
@@ -22,7 +24,9 @@ from pulsegrid.streaming import cold_path, hot_path
 
 def _source(spark: SparkSession, root: str, streaming: bool = True) -> DataFrame:
     prepare_session(spark)
-    return tables.read_records(spark, tables.table_path(root, "stream_records"), streaming=streaming)
+    cores = spark.sparkContext.defaultParallelism
+    path = tables.table_path(root, "stream_records")
+    return tables.read_records(spark, path, streaming=streaming, min_partitions=cores)
 
 
 def watermarked_aggregates(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +54,10 @@ def cold_path_job(spark: SparkSession, root: str) -> DataFrame:
     sinks.ensure_aggregate_table(spark, location=target)
     started = cold_path.run_cold_path(
         _source(spark, root), target, f"{work}/quarantine", f"{work}/checkpoints",
-        trigger="availableNow", print_rows=True,
+        trigger="availableNow",
     )
     cold_path.await_all(started)
+    cold_path.print_aggregates(spark, target, f"{work}/checkpoints/console").awaitTermination()
     return tables.read_aggregates(spark, target)
 
 
@@ -137,14 +142,46 @@ def backfill_windows(spark: SparkSession, records: DataFrame, target: str) -> No
     """Write the windows of ``records`` into the table at ``target``.
 
     Stored rows of windows the backfill covers are replaced; other rows stay.
-    The merged result is checkpointed before the table is overwritten, which
-    cuts its lineage from the files being replaced.
     """
-    existing = sinks.ensure_aggregate_table(spark, location=target)
-    fresh = windows.to_aggregate_rows(windows.tumbling_aggregates(cold.readings_once(records)))
-    kept = existing.join(fresh.select("sensor_id", "event_time_millis"), ["sensor_id", "event_time_millis"], "left_anti")
-    merged = kept.unionByName(fresh).checkpoint()
-    merged.write.mode("overwrite").parquet(target)
+    sinks.ensure_aggregate_table(spark, location=target)
+    fresh = windows.tumbling_aggregates(cold.readings_once(records))
+    sinks.revise_aggregates(windows.to_aggregate_rows(fresh), target)
+
+
+def repair_windows(spark: SparkSession, records: DataFrame, target: str) -> None:
+    """Replace every closed window of ``records`` in the table at ``target`` by a recomputed one.
+
+    Windows still open at the end of the records stay with the stream.
+    """
+    closed = windows.closed_windows_at_end(cold.readings_once(records))
+    sinks.revise_aggregates(windows.to_aggregate_rows(closed), target)
+
+
+def aggregate_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Correct the windows that a stream stored wrongly or lost; the table afterwards."""
+    work = run_folder(spark, "repair")
+    target = f"{work}/sensor_aggregates"
+    streamed = tables.stream_aggregates(spark, tables.table_path(root, "live_aggregates"))
+    sinks.append_aggregates(streamed, target, f"{work}/checkpoint").awaitTermination()
+    repair_windows(spark, _source(spark, root, streaming=False), target)
+    return tables.read_aggregates(spark, target)
+
+
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per output and arrival year, the records that archive, view and quarantine were due and what they hold."""
+    records = _source(spark, root, streaming=False)
+    year = utc_year(F.col("approximate_arrival_timestamp")).alias("year")
+    due = {
+        "archive": records.select(*RECORD_KEY, year),
+        "view": ingest.filter_valid_json(records).select(*RECORD_KEY, year),
+        "quarantine": cold.rejected_records(records).select(*RECORD_KEY, "year"),
+    }
+    stored = {
+        "archive": archive_raw(spark, root).select("year"),
+        "view": hot_path_job(spark, root).select(year),
+        "quarantine": route_errors(spark, root).select("year"),
+    }
+    return reports.delivery_reconciliation({name: ingest.copies_once(rows) for name, rows in due.items()}, stored)
 
 
 def ensure_aggregate_table(spark: SparkSession, root: str) -> DataFrame:
@@ -189,8 +226,8 @@ def run_dual_path(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "aggregate_backfill_job", "append_aggregates", "archive_backfill", "archive_raw", "cold_path_job",
-    "debug_tap", "ensure_aggregate_table", "hot_path_job", "refresh_view", "resume_aggregation",
+    "aggregate_backfill_job", "aggregate_repair_job", "append_aggregates", "archive_backfill", "archive_raw", "cold_path_job",
+    "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "hot_path_job", "refresh_view", "resume_aggregation",
     "route_errors", "run_dual_path", "watermarked_aggregates",
 ]
 

@@ -3,17 +3,21 @@
 A streaming file sink commits each micro-batch through its ``_spark_metadata``
 log together with the source offsets in the checkpoint, so a restarted query
 never writes a batch twice and readers of the table root never see a partial
-commit. Keep one writer per table and never mix batch appends into it.
+commit. Keep one stream per table and never mix batch appends into it: batch
+jobs correct the aggregate table with :func:`revise_aggregates`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsegrid import schemas
 from pulsegrid.functions.ordering import utc_year
+from pulsegrid.sources.tables import EARLIER, REVISIONS, committed_folders, path_exists, read_aggregates, subfolders
 
 ARCHIVE_SCHEMA = "data binary, year int"
 QUARANTINE_SCHEMA = (
@@ -22,13 +26,6 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
@@ -50,9 +47,36 @@ def ensure_aggregate_table(spark: SparkSession, location: str | None = None, nam
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.AGGREGATE_DDL}) USING parquet{where}")
         return spark.table(name).select(*schemas.AGGREGATE_COLUMNS)
-    if not _exists(spark, location):
+    if not path_exists(spark, location):
         spark.createDataFrame([], schemas.AGGREGATE).write.mode("errorifexists").parquet(location)
-    return spark.read.schema(schemas.AGGREGATE).parquet(location)
+    return read_aggregates(spark, location)
+
+
+def _keep_earlier_rows(spark: SparkSession, target: str) -> None:
+    """Copy the rows of a table that no stream has written to yet.
+
+    Once a stream writes, its log alone says which files of the folder count;
+    readers find the earlier rows in the copy.
+    """
+    if not path_exists(spark, target) or path_exists(spark, f"{target}/_spark_metadata"):
+        return
+    rows = spark.read.schema(schemas.AGGREGATE).parquet(target)
+    if not committed_folders(spark, f"{target}/{EARLIER}") and not rows.isEmpty():
+        rows.write.parquet(f"{target}/{EARLIER}/copy-{uuid.uuid4().hex[:12]}")
+
+
+def revise_aggregates(windows: DataFrame, target: str) -> None:
+    """Replace windows of the aggregate table by recomputed ones, one row for each window.
+
+    The rows go to a new folder of the table and count from the moment it is
+    complete, so readers never see half a revision, an interrupted one changes
+    nothing, and a stream can append all the while. Only the given windows are
+    written. Earlier files stay; other windows keep the rows they have.
+    """
+    spark = windows.sparkSession
+    folder = f"{target}/{REVISIONS}"
+    taken = [int(path.rsplit("=", 1)[1]) for path in subfolders(spark, folder)]
+    windows.select(*schemas.AGGREGATE_COLUMNS).write.parquet(f"{folder}/revision={max(taken, default=0) + 1}")
 
 
 def append_aggregates(
@@ -63,7 +87,9 @@ def append_aggregates(
     ``aggregates`` must be a streaming DataFrame in append mode (windows are
     final when emitted). ``trigger`` is ``"availableNow"`` for a run over what
     has arrived, or an interval such as ``"60 seconds"`` for a continuous job.
+    Rows that the table held before stay in it.
     """
+    _keep_earlier_rows(aggregates.sparkSession, target)
     writer = (
         aggregates.select(*schemas.AGGREGATE_COLUMNS)
         .writeStream.format("parquet")

@@ -8,19 +8,34 @@ pruning and filters reach the Parquet scan because nothing here is eager.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid import schemas
 
 
+# Folders inside the aggregate table, hidden from plain scans of it: windows that
+# batch jobs recomputed, and rows that were there before a stream took over.
+REVISIONS = "_revisions"
+EARLIER = "_earlier"
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
@@ -34,34 +49,19 @@ def _stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-# Inputs up to this size may be spread over all cores with one shuffle.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread ``df`` over ``min_partitions`` tasks when its scan yields fewer.
 
-
-def spread(
-    spark: SparkSession, df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES
-) -> DataFrame:
-    """Spread a small ``df`` over ``min_partitions`` tasks when its scan yields fewer.
-
-    A large landing folder already splits into many tasks and is returned as
-    it is, and so is any input above ``max_bytes`` (by the optimizer's size
-    estimate), where a shuffle would cost more than it saves. A small input (a
-    single Parquet row group is read by one task) is spread so that
-    per-record parsing uses every core. Records are spread by
-    ``(shard_id, sequence_number)``, which puts the copies of a record in one
-    task: a later de-duplication finds its rows already partitioned and adds
-    no second shuffle.
+    A landing folder splits into many tasks and is returned as it is. A single
+    Parquet row group is read by one task; spread, its payloads are parsed on
+    every core. Records are spread by ``(shard_id, sequence_number)``, which puts
+    the copies of a record in one task.
     """
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target or _estimated_bytes(df) > max_bytes:
+    if df.rdd.getNumPartitions() >= min_partitions:
         return df
     if all(c in df.columns for c in schemas.RECORD_KEY):
-        return df.repartition(target, *schemas.RECORD_KEY)
-    return df.repartition(target)
+        return df.repartition(min_partitions, *schemas.RECORD_KEY)
+    return df.repartition(min_partitions)
 
 
 def read_records(
@@ -75,19 +75,63 @@ def read_records(
 
     Every row comes back unchanged, repeats included. With ``streaming`` the
     same rows arrive as micro-batches, at most ``max_files_per_trigger`` files
-    at a time. A batch read of few splits is spread over ``min_partitions``
-    tasks (default: the session's parallelism), see :func:`spread`.
+    at a time. A batch read is spread over ``min_partitions`` tasks if one is
+    given, see :func:`spread`.
     """
     if not streaming:
-        return spread(spark, spark.read.schema(schemas.ENVELOPE).parquet(path), min_partitions)
+        records = spark.read.schema(schemas.ENVELOPE).parquet(path)
+        return records if min_partitions is None else spread(records, min_partitions)
     reader = spark.readStream.schema(schemas.ENVELOPE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(_stream_source_path(spark, path))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path``; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().toString() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose write is complete."""
+    return [folder for folder in subfolders(spark, path) if path_exists(spark, f"{folder}/_SUCCESS")]
+
+
+def stream_aggregates(spark: SparkSession, path: str) -> DataFrame:
+    """Stored windows as a stream, in the order their files were written."""
+    return spark.readStream.schema(schemas.AGGREGATE).parquet(_stream_source_path(spark, path))
+
+
 def read_aggregates(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.AGGREGATE).parquet(path)
+    """The aggregate table: appended rows, with the windows that batch jobs revised.
+
+    A revision (see :func:`pulsegrid.sinks.tables.revise_aggregates`) holds one
+    row per window. The newest one that has a window replaces all that was
+    appended for it, before or after. Only committed revisions count, so a reader
+    sees the table before or after a revision, never in between.
+    """
+    stored = spark.read.schema(schemas.AGGREGATE).parquet(path)
+    if _is_file(spark, path):
+        return stored
+    earlier = committed_folders(spark, f"{path}/{EARLIER}")
+    if earlier and path_exists(spark, f"{path}/_spark_metadata"):
+        stored = stored.unionByName(spark.read.schema(schemas.AGGREGATE).parquet(*earlier))
+    revisions = committed_folders(spark, f"{path}/{REVISIONS}")
+    if not revisions:
+        return stored
+    window = ["sensor_id", "event_time_millis"]
+    revised = (
+        spark.read.schema(f"{schemas.AGGREGATE_DDL}, revision bigint")
+        .option("basePath", f"{path}/{REVISIONS}").parquet(*revisions)
+        .groupBy(*window)
+        .agg(F.max_by(F.struct("avg_temperature", "avg_air_quality", "event_count"), "revision").alias("newest"))
+        .select("sensor_id", "newest.*", "event_time_millis").select(*schemas.AGGREGATE_COLUMNS)
+    )
+    untouched = stored.join(revised.select(*window), window, "left_anti").select(*schemas.AGGREGATE_COLUMNS)
+    return untouched.unionByName(revised)
 
 
 def read_view_refreshes(spark: SparkSession, path: str) -> DataFrame:

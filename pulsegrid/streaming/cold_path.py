@@ -11,10 +11,11 @@ aggregation uses, without dropping a reading whose window is still open.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsegrid import schemas
 from pulsegrid.functions.ordering import MINUTE_MS
 from pulsegrid.operators import ingest
 from pulsegrid.operators import readings as cold
@@ -52,8 +53,9 @@ def watermarked_aggregates(records: DataFrame, delay: str = DELAY, size_ms: int
     return windows.to_aggregate_rows(out).select(*AGGREGATE_COLUMNS)
 
 
-def print_aggregates(aggregates: DataFrame, checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
-    """Print every aggregate row, from the executors that hold it (never collected)."""
+def print_aggregates(spark: SparkSession, target: str, checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
+    """Print every row that the stream appends to the table, from the executors that read it."""
+    aggregates = spark.readStream.schema(schemas.AGGREGATE).parquet(target)
 
     # Defined here so it ships to the Python workers by value.
     def print_rows(rows) -> None:
@@ -72,7 +74,6 @@ def run_cold_path(
     quarantine: str,
     checkpoint_root: str,
     trigger: str | None = COMMIT_INTERVAL,
-    print_rows: bool = False,
 ) -> list[StreamingQuery]:
     """Start the cold path over a record stream.
 
@@ -83,13 +84,10 @@ def run_cold_path(
     """
     rejected = ingest.dedup_records(cold.rejected_records(records))
     aggregates = watermarked_aggregates(records)
-    started = [
+    return [
         sinks.route_errors(rejected, quarantine, f"{checkpoint_root}/quarantine", trigger),
         sinks.append_aggregates(aggregates, target, f"{checkpoint_root}/aggregates", trigger),
     ]
-    if print_rows:
-        started.append(print_aggregates(aggregates, f"{checkpoint_root}/console", trigger))
-    return started
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

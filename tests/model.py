@@ -19,6 +19,24 @@ class _Reject(ValueError):
     pass
 
 
+class _Int(int):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+class _Float(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _no_constants(name):
     raise _Reject(name)
 
@@ -27,6 +45,8 @@ def _decoder():
     return json.JSONDecoder(
         object_pairs_hook=lambda pairs: dict(pairs),
         parse_constant=_no_constants,
+        parse_int=_Int,
+        parse_float=_Float,
         strict=True,
     )
 
@@ -72,7 +92,7 @@ def _scalar_text(v):
     if isinstance(v, str):
         return v
     if _is_number(v):
-        return repr(v) if isinstance(v, float) else str(v)
+        return v.text
     return None
 
 

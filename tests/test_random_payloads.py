@@ -56,35 +56,6 @@ def _payload(rng):
     return text
 
 
-TEXT_FIELDS = {"sensor_id": ("sensor_id", "sensorId"), "timestamp": ("timestamp",), "event_timestamp": ("timestamp",)}
-
-
-def _float_source(payload, field):
-    """True when the JSON value behind a text field is a non-integer number.
-
-    Spark's JSON readers return such a number's value, not its spelling
-    (20.50 reads back as 20.5), so those texts are compared as numbers.
-    """
-    ok, value = model.first_value(payload)
-    if not ok or not isinstance(value, dict):
-        return False
-    for key in TEXT_FIELDS[field]:
-        if value.get(key) is not None:
-            return isinstance(value[key], float)
-    return False
-
-
-def _same_text(got, expected, payload, field):
-    if got == expected:
-        return True
-    if got is None or expected is None or not _float_source(payload, field):
-        return False
-    try:
-        return float(got) == float(expected)
-    except ValueError:
-        return False
-
-
 def test_random_payloads_match_model(spark):
     rng = random.Random(11)
     payloads = [_payload(rng) for _ in range(3000)]
@@ -106,11 +77,11 @@ def test_random_payloads_match_model(spark):
             bad.append(("cold error", p, err, got.error_type))
         elif reading is not None:
             same = (
-                _same_text(got.sensor_id, reading["sensor_id"], p, "sensor_id")
+                got.sensor_id == reading["sensor_id"]
                 and close(got.temperature, reading["temperature"])
                 and close(got.humidity, reading["humidity"])
                 and got.air_quality_index == reading["air_quality_index"]
-                and _same_text(got.timestamp, reading["timestamp"], p, "timestamp")
+                and got.timestamp == reading["timestamp"]
             )
             if not same:
                 bad.append(("cold fields", p, reading, got))
@@ -123,10 +94,33 @@ def test_random_payloads_match_model(spark):
             for k, v in expected.items():
                 if isinstance(v, float):
                     ok = close(hot[seq][k], v)
-                elif k in TEXT_FIELDS:
-                    ok = _same_text(hot[seq][k], v, p, k)
                 else:
                     ok = hot[seq][k] == v
                 if not ok:
                     bad.append(("hot field", p, k, hot[seq][k], v))
     assert bad[:5] == []
+
+
+def test_numbers_stay_as_written(spark):
+    """Sensor ids and timestamps written as numbers keep their spelling in both parsers."""
+    numbers = ["20.50", "1.0", "1e3", "-0", "12345678901234567890123456789012345678901234"]
+    payloads = [f'{{"sensor_id": {n}, "temperature": 1, "timestamp" : {n}}}' for n in numbers]
+    payloads += ['{"sensor_id": "a \\"sensor_id\\": 7.10", "timestamp": null}', '{"sensor_id": 01}', '{"sensor_id": 1.}']
+    df = make_records(spark, payloads)
+    cold = {r.sequence_number: r for r in readings.parse_readings(df).collect()}
+    hot = {r.sequence_number: r for r in view.extract_typed_fields(df).collect()}
+    for i, n in enumerate(numbers):
+        row = cold[str(1000 + i)]
+        assert (row.sensor_id, row.timestamp) == (n, n)
+        row = hot[str(1000 + i)]
+        assert (row.sensor_id, row.event_timestamp) == (n, n[:30])
+    text = str(1000 + len(numbers))
+    assert cold[text].sensor_id == hot[text].sensor_id == 'a "sensor_id": 7.10'
+    assert len(cold) == len(hot) == len(numbers) + 1
+
+
+def test_raw_payload_keeps_its_values(spark):
+    payloads = ['{"a": {"b": [1, 2.50]}, "a2": 1, "a2": 2}', "[1, 2]", '{"sensor_id": 20.50}', "7"]
+    raw = view.telemetry_view(make_records(spark, payloads)).orderBy("sequence_number")
+    got = [r.t for r in raw.select(F.to_json("raw_payload").alias("t")).collect()]
+    assert [json.loads(t) for t in got] == [{"a": {"b": [1, 2.5]}, "a2": 2}, [1, 2], {"sensor_id": 20.5}, 7]

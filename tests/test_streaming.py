@@ -261,3 +261,58 @@ def test_old_arrivals_are_kept(spark):
     assert sinks.read_archive(spark, f"{work}/archive").count() == 4
     view = hot_path.refresh_view(spark, source, f"{work}/view", f"{work}/view-checkpoint", f"{work}/log")
     assert sorted(r.sequence_number for r in view.collect()) == ["0", "1", "2", "3"]
+
+
+def test_stream_and_backfill_take_turns(spark):
+    """Backfills and a stream write to one table in turn: no window is lost or doubled."""
+    work = tempfile.mkdtemp(prefix="turns-")
+    landing, target = f"{work}/landing", f"{work}/table"
+    os.makedirs(landing)
+
+    def stream():
+        source = tables.read_records(spark, landing, streaming=True)
+        sinks.append_aggregates(cold_path.watermarked_aggregates(source), target, f"{work}/checkpoint").awaitTermination()
+
+    _land(spark, landing, "a", [1000, 2000, 70000], start_seq=0)
+    jobs.backfill_windows(spark, tables.read_records(spark, landing), target)
+    assert _windows(spark, target) == [(60000, 2), (120000, 1)]
+    _land(spark, landing, "b", [130000, 190000, 260000], start_seq=10)
+    stream()
+    assert _windows(spark, target) == [(60000, 2), (120000, 1), (180000, 1), (240000, 1)]
+    _land(spark, landing, "c", [3000], start_seq=20)
+    jobs.repair_windows(spark, tables.read_records(spark, landing), target)
+    assert _windows(spark, target) == [(60000, 3), (120000, 1), (180000, 1), (240000, 1)]
+    _land(spark, landing, "d", [400000], start_seq=30)
+    stream()
+    expected = [(60000, 3), (120000, 1), (180000, 1), (240000, 1), (300000, 1)]
+    assert _windows(spark, target) == expected
+    # A revision that was cut off before its commit does not count.
+    os.makedirs(f"{target}/_revisions/revision=9")
+    assert _windows(spark, target) == expected
+
+
+def test_stream_keeps_rows_that_were_there(spark):
+    work = tempfile.mkdtemp(prefix="earlier-")
+    landing, target = f"{work}/landing", f"{work}/table"
+    os.makedirs(landing)
+    spark.createDataFrame([("old", 1.0, 1.0, 5, 60000)], schemas.AGGREGATE).write.parquet(target)
+    for name, events in (("a", [70000, 200000]), ("b", [300000])):
+        _land(spark, landing, name, events, start_seq=events[0])
+        source = tables.read_records(spark, landing, streaming=True)
+        sinks.append_aggregates(cold_path.watermarked_aggregates(source), target, f"{work}/checkpoint").awaitTermination()
+    assert _windows(spark, target) == [(60000, 5), (120000, 1), (240000, 1)]
+
+
+def test_repair_leaves_only_surplus_windows(spark, root):
+    from pulsegrid.operators import reports
+
+    repaired = jobs.aggregate_repair_job(spark, root)
+    readings = cold.readings_once(tables.read_records(spark, f"{root}/stream_records.parquet"))
+    report = reports.window_revision_report(repaired, readings)
+    assert {r.status for r in report.select("status").distinct().collect()} <= {"surplus"}
+
+
+def test_deliveries_balance(spark, root):
+    rows = jobs.delivery_reconciliation(spark, root).collect()
+    assert {r.output for r in rows} == {"archive", "view", "quarantine"}
+    assert all(r.balanced and r.due_records > 0 for r in rows)
