@@ -50,14 +50,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of ``(language, text)``, summed over a whole partition."""
     lower, counts = lower_table(), {}
     for batch in batches:
-        languages = batch.column(0).to_numpy(zero_copy_only=False)
+        encoded = batch.column(0).dictionary_encode()
+        names, codes = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
         for first, data, byte_offsets in utf8_chunks(batch.column(1)):
             points, offsets = code_points(data, byte_offsets)
-            own = np.repeat(languages[first : first + len(offsets) - 1], np.diff(offsets))
+            rows = codes[first : first + len(offsets) - 1]
+            own = np.repeat(rows, np.diff(offsets))
             for hashes in ngram_hashes(points, offsets, lower):
-                for language in np.unique(own.astype(str)):
-                    held = counts.setdefault(language, np.zeros((1 << HASH_BITS) + 1, np.int64))
-                    held += np.bincount(hashes[own == language], minlength=len(held))
+                for code in np.unique(rows):
+                    held = counts.setdefault(names[code], np.zeros((1 << HASH_BITS) + 1, np.int64))
+                    held += np.bincount(hashes[own == code], minlength=len(held))
     for language, held in counts.items():
         seen = np.flatnonzero(held[:-1])
         yield pa.record_batch([pa.array([language] * len(seen), pa.string()), seen, held[seen]], names=["language", "hash", "n"])
