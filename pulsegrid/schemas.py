@@ -57,3 +57,8 @@ STREAM_METRICS = T.StructType([
 VIEW_COLUMNS = METADATA_COLUMNS + [
     "sensor_id", "event_timestamp", "temperature", "humidity", "air_quality_index", "raw_payload",
 ]
+VIEW_DDL = (
+    "approximate_arrival_timestamp timestamp, partition_key string, shard_id string, sequence_number string, "
+    "sensor_id string, event_timestamp string, temperature double, humidity double, air_quality_index int, "
+    "raw_payload variant"
+)

@@ -39,7 +39,7 @@ def start_view(records: DataFrame, target: str, checkpoint: str, trigger: str |
 
 
 def read_view(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*schemas.VIEW_COLUMNS)
+    return spark.read.schema(schemas.VIEW_DDL).parquet(target)
 
 
 def _log_refresh(spark: SparkSession, log_path: str, name: str, state: str, refresh_type: str) -> None:
