@@ -68,8 +68,7 @@ def token_ids(spark: SparkSession, text: str | Column, ranks: bytes) -> Column:
         encoding = encoder(shared.value)
         return pa.array([encode(t.as_py() or "", encoding) for t in texts], pa.list_(pa.int32()))
 
-    # Spark copies a deterministic function into each use, and would encode again for every one.
-    return ids.asNondeterministic()(text)
+    return ids(text)
 
 
 def decoded(spark: SparkSession, ids: str | Column, ranks: bytes) -> Column:
