@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pulsegrid.llm import quality
 
@@ -30,11 +31,41 @@ def test_counts_match_plain_code(spark):
 
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
-    grams, counts = np.unique(rng.zipf(1.6, 5000) * 7919 % (1 << 24), return_counts=True)
-    model = quality.kneser_ney(grams, counts)
-    for context in (grams[0] >> 6, grams[-1] >> 6, 123456):
-        all_next = (context << 6) + np.arange(64)
-        assert abs(np.exp(quality.log_probabilities(all_next, model)).sum() - 1) < 1e-6
+    pairs = np.where(rng.random((50, 80)) < 0.3, rng.zipf(1.6, (50, 80)), 0)  # first word, second word
+    pairs[0, :] = 1
+    seconds = np.r_[np.count_nonzero(pairs, axis=0), 0]  # and one unknown word
+    once_twice = lambda n: (np.count_nonzero(n == 1), np.count_nonzero(n == 2))
+    totals = quality.Totals(80, *once_twice(seconds), np.count_nonzero(pairs), *once_twice(pairs))
+    alone = quality.word_chance(seconds, totals)
+    assert abs(alone.sum() - 1) < 1e-6
+    for row in pairs:
+        after = quality.pair_chance(np.r_[row, 0], np.full(81, row.sum()), np.full(81, np.count_nonzero(row)), alone, totals)
+        assert abs(after.sum() - 1) < 1e-6
+
+
+def test_counts_of_all_texts_in_any_number_of_parts(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(0, 60))) for _ in range(80)]
+    docs = spark.createDataFrame([(t,) for t in texts * 2], "text string")  # copies add nothing
+    runs = {(x, y, z) for t in texts for x, y, z in zip(["", "", *t.split()], ["", *t.split()], t.split())}
+    pairs = {r[1:] for r in runs}
+    hashed = lambda w: quality.word_hashes(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w)]), quality.WORD_BYTES)[0] >> np.uint64(24) if w else np.zeros(1, np.uint64)
+    for size in (1, 1 << 24):
+        monkeypatch.setattr(quality, "PART_COUNTS", size)
+        model = quality.fit(docs)
+        assert (len(model.parts) > 1) == (size == 1)
+        assert (model.totals.words, model.totals.pairs) == (len({p[1] for p in pairs}), len(pairs))
+        for a, b in sorted(pairs)[::9]:
+            keys = np.r_[quality.word_keys(hashed(b)), quality.pair_keys(hashed(a), hashed(b)), quality.context_keys(hashed(a), 0), quality.context_keys(hashed(a), 1)]
+            expected = [sum(p[1] == b for p in pairs), sum(r[1:] == (a, b) for r in runs), sum(r[1] == a for r in runs), sum(p[0] == a for p in pairs)]
+            assert quality.counts_of(keys, model.parts).tolist() == expected
+
+
+def test_labelled_junk_goes(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    judged = quality.document_quality(spark, root).join(spark.read.parquet(os.path.join(root, "labels.parquet")), "doc_id").where("not base_failed")
+    shares = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert shares[0] < 0.1 and shares[1] > 0.98, shares
 
 
 def test_gibberish_goes_and_prose_stays(spark, sf001):
