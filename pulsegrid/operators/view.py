@@ -16,6 +16,8 @@ from pulsegrid.functions.ordering import sequence_key
 from pulsegrid.functions.payload import (
     decode_utf8,
     has_text_key_number,
+    is_number_type,
+    json_type,
     numbers_as_text,
     numeric_text,
     truncate_to_int,
@@ -41,6 +43,17 @@ def _written_text(value: Column, key: str) -> Column:
     return F.when(has_text_key_number(payload), _key_text(again, key)).otherwise(_key_text(value, key))
 
 
+def _number(value: Column, key: str) -> Column:
+    """``key`` as a double when its text is exactly a JSON number, else NULL.
+
+    A number beyond the range of doubles is infinite; its text then reads like a
+    string's, so the JSON type decides.
+    """
+    text = _key_text(value, key)
+    endless = text.isin("Infinity", "-Infinity") & is_number_type(json_type(F.try_variant_get(value, f"$.{key}", "variant")))
+    return F.when(endless, text.try_cast("double")).otherwise(numeric_text(text))
+
+
 def _typed_fields(value: Column) -> list[Column]:
     """The five fields of the view. Callers end the projection with an observed
     count, so the fields are computed once per record even when a fan-out join
@@ -48,9 +61,9 @@ def _typed_fields(value: Column) -> list[Column]:
     return [
         F.substring(_written_text(value, "sensor_id"), 1, SENSOR_ID_CHARS).alias("sensor_id"),
         F.substring(_written_text(value, "timestamp"), 1, EVENT_TIMESTAMP_CHARS).alias("event_timestamp"),
-        numeric_text(_key_text(value, "temperature")).alias("temperature"),
-        numeric_text(_key_text(value, "humidity")).alias("humidity"),
-        truncate_to_int(numeric_text(_key_text(value, "air_quality_index"))).alias("air_quality_index"),
+        _number(value, "temperature").alias("temperature"),
+        _number(value, "humidity").alias("humidity"),
+        truncate_to_int(_number(value, "air_quality_index")).alias("air_quality_index"),
     ]
 
 

@@ -107,13 +107,36 @@ def test_deviation_summary_matches_rows(spark, sf001):
     assert {k: v.readings for k, v in summary.items()} == counts
 
 
-def test_salted_join_equals_broadcast_join(spark, sf001):
-    view = batch.stored_view(spark, sf001).drop("raw_payload")
-    aggs = spark.read.parquet(f"{sf001}/sensor_aggregates.parquet")
-    plain = federation.join_live_history(view, aggs)
-    salted = federation.join_live_history(view, aggs, readings_per_task=50)
-    key = lambda r: tuple(r)
-    assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
+def test_busy_sensor_is_split_over_tasks(spark):
+    """With the history too large to broadcast, one sensor's readings still go to several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    busy = F.when(F.col("id") % 3 > 0, F.lit("busy")).otherwise(F.concat(F.lit("s"), F.col("id") % 40))
+    view = spark.range(0, 60_000, 1, 16).select(
+        F.timestamp_millis("id").alias("approximate_arrival_timestamp"), F.lit("a").alias("shard_id"), F.col("id").cast("string").alias("sequence_number"),
+        busy.alias("sensor_id"), F.lit(None).cast("string").alias("event_timestamp"), F.rand(1).alias("temperature"), F.lit(5).alias("air_quality_index"),
+    )
+    aggs = spark.range(0, 82).select(
+        F.when(F.col("id") > 79, F.lit("busy")).otherwise(F.concat(F.lit("s"), F.col("id") % 40)).alias("sensor_id"), F.lit(1.5).alias("avg_temperature"),
+        F.lit(2.5).alias("avg_air_quality"), F.lit(1).cast("long").alias("event_count"), F.col("id").alias("event_time_millis"),
+    )
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = federation.join_live_history(view, aggs)
+        counts = {r.sensor_id: r["count"] for r in joined.groupBy("sensor_id", "event_time_millis").count().collect()}
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert counts["busy"] == 40_000 and sum(n for k, n in counts.items() if k != "busy") == 20_000
 
 
 def test_recent_window_widens_until_enough(spark, data_root):
