@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.common import read_documents
-from pulsegrid.llm.vectors import matrix, usable
+from pulsegrid.llm.vectors import matrix, scaled, usable
 from pulsegrid.session import materialize
 
 PARTS = 4
@@ -204,8 +204,7 @@ def compress(
     are an error.
     """
     names = {f"o{i}": c for i, c in enumerate(others)}
-    whole = F.transform("v", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    rows = usable(vectors, key, vector, **names).select(F.monotonically_increasing_id().alias("row"), "id", *names, whole.alias("x"))
+    rows = usable(vectors, key, vector, **names).select(F.monotonically_increasing_id().alias("row"), "id", *names, scaled("v", scale).alias("x"))
     # Row numbers hold from here on, since they are stored.
     rows = materialize(rows, "whole-vectors")
     first = [r.x for r in rows.orderBy("id", "x").limit(entries).select("x").collect()]

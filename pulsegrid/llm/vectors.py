@@ -29,6 +29,11 @@ def usable(rows: DataFrame, key: str, vector: str, **others: str | Column) -> Da
     return found.where(F.size("v") == (length or 0))
 
 
+def scaled(vector: str, scale: int) -> Column:
+    """The vector's components as whole numbers, floor(scale * x)."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
+
+
 def matrix(column: pa.ChunkedArray | pa.Array, kind: type = np.float64) -> np.ndarray:
     """Vectors of equal length, one in each row."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
