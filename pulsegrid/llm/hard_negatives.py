@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ def build_tree(ids: pa.Array, labels: np.ndarray, x: np.ndarray) -> Tree:
     child = np.concatenate([level[3] + (n if i + 1 < len(levels) else 0) for i, (level, n) in enumerate(zip(levels, behind))])
     leaf = np.arange(len(child)) >= len(child) - len(leaves)
     ties = np.empty(len(x), np.int64)
-    ties[pa.compute.sort_indices(ids).to_numpy()] = np.arange(len(x))
+    ties[pc.sort_indices(ids).to_numpy()] = np.arange(len(x))
     return Tree(ids, ties, labels, x, *(np.concatenate([level[i] for level in levels]) for i in range(3)), child, leaf, len(levels[0][0]))
 
 
@@ -152,7 +153,7 @@ def anchors_in(tree: Tree, own: pa.Array, labels: np.ndarray, x: np.ndarray, sam
     first, last = tree.label_range.T
     for i, (query, label) in enumerate(zip(own, labels)):
         if same_label:
-            others = pa.compute.not_equal(tree.ids, query).to_numpy(zero_copy_only=False)
+            others = pc.not_equal(tree.ids, query).to_numpy(zero_copy_only=False)
             nodes = (first <= label) & (label <= last)
             yield Anchor(tree, x[i], upper[i], lower[i], lambda rows, label=label, others=others: (tree.labels[rows] == label) & others[rows], nodes)
         else:
