@@ -73,6 +73,23 @@ def merge_aggregates(aggregates: DataFrame, keys: list[str] | None = None) -> Da
     return aggregates.groupBy(*keys).agg(*_weighted())
 
 
+def one_row_per_window(aggregates: DataFrame) -> DataFrame:
+    """Stored rows merged to one per sensor and window, in the table's columns.
+
+    Rows equal in all columns are replays of one. The others are partial results of
+    their window: counts add up and means are weighted by them. A window with one
+    such row keeps its values as they are.
+    """
+    alone = F.count(F.lit(1)) == 1
+    temperature, air_quality, count, _ = _weighted()
+    merged = aggregates.select(*AGGREGATE_COLUMNS).distinct().groupBy("sensor_id", "event_time_millis").agg(
+        F.when(alone, F.max("avg_temperature")).otherwise(temperature).alias("avg_temperature"),
+        F.when(alone, F.max("avg_air_quality")).otherwise(air_quality).alias("avg_air_quality"),
+        count,
+    )
+    return merged.select(*AGGREGATE_COLUMNS)
+
+
 def hourly_sensor_rollup(aggregates: DataFrame) -> DataFrame:
     """Count-weighted means per sensor and UTC hour of each window's start."""
     start = F.col("event_time_millis") - F.lit(MINUTE_MS)
@@ -132,3 +149,15 @@ SELECT sensor_id,
 FROM sensor_aggregates
 GROUP BY 1, 2
 """
+
+# Over all stored windows, those of the live span included.
+ONE_ROW_PER_WINDOW_SQL = """
+WITH stored AS (SELECT * FROM sensor_aggregates UNION SELECT * FROM live_aggregates)
+SELECT sensor_id,
+       sum(avg_temperature * event_count) / sum(event_count) AS avg_temperature,
+       sum(avg_air_quality * event_count) / sum(event_count) AS avg_air_quality,
+       sum(event_count) AS event_count,
+       event_time_millis
+FROM stored
+GROUP BY sensor_id, event_time_millis
+"""

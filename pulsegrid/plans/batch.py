@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.operators import audit, federation, ingest, lateness, monitoring, readings as cold, reports, view, windows
+from pulsegrid.operators import audit, federation, freshness, ingest, lateness, monitoring, readings as cold, reports, view, windows
 from pulsegrid.session import materialize, prepare_session
+from pulsegrid.sinks import tables as sinks
 from pulsegrid.sources import tables
 
 
@@ -181,7 +182,9 @@ def latest_deviations(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
 
 
 def scan_aggregates(spark: SparkSession, root: str) -> DataFrame:
-    return federation.scan_aggregates(_aggregates(spark, root))
+    """The first stored windows, read by name from the catalog."""
+    sinks.publish_aggregates(spark, tables.table_path(root, "sensor_aggregates"), "pulsegrid_sensor_aggregates")
+    return federation.scan_aggregates(spark.table("pulsegrid_sensor_aggregates"))
 
 
 def reading_vs_consolidated_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -226,6 +229,12 @@ def scan_lag_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.scan_lag_history(scans, _records(spark, root))
 
 
+def view_freshness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard, how long records waited until a refresh of the view read them."""
+    scans = tables.read_scan_states(spark, tables.table_path(root, "scan_states"))
+    return freshness.view_freshness(_records(spark, root), scans)
+
+
 def throughput_alarms(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     metrics = tables.read_stream_metrics(spark, tables.table_path(root, "stream_metrics"))

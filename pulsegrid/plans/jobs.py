@@ -141,8 +141,12 @@ def aggregate_backfill_job(spark: SparkSession, root: str) -> DataFrame:
 def backfill_windows(spark: SparkSession, records: DataFrame, target: str) -> None:
     """Write the windows of ``records`` into the table at ``target``.
 
-    Stored rows of windows the backfill covers are replaced; other rows stay.
+    Stored rows of windows the backfill covers are replaced; other rows stay. If a
+    stream appends to the table, windows still open at the end of the records are left
+    to it: stored now, they would hide what it appends when they close.
     """
+    if tables.path_exists(spark, f"{target}/_spark_metadata"):
+        return repair_windows(spark, records, target)
     sinks.ensure_aggregate_table(spark, location=target)
     fresh = windows.tumbling_aggregates(cold.readings_once(records))
     sinks.revise_aggregates(windows.to_aggregate_rows(fresh), target)
@@ -167,6 +171,20 @@ def aggregate_repair_job(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_aggregates(spark, target)
 
 
+def aggregate_compaction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite a table that streams appended to, as one row per window in few files; the table afterwards.
+
+    The second run finds nothing to do.
+    """
+    work = run_folder(spark, "compaction")
+    target = f"{work}/sensor_aggregates"
+    streamed = [tables.stream_aggregates(spark, tables.table_path(root, name)) for name in ("sensor_aggregates", "live_aggregates")]
+    sinks.append_aggregates(streamed[0].unionByName(streamed[1]), target, f"{work}/checkpoint").awaitTermination()
+    while sinks.compact_aggregates(spark, target):
+        pass
+    return tables.read_aggregates(spark, target)
+
+
 def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per output and arrival year, the records that archive, view and quarantine were due and what they hold."""
     records = _source(spark, root, streaming=False)
@@ -226,7 +244,7 @@ def run_dual_path(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "aggregate_backfill_job", "aggregate_repair_job", "append_aggregates", "archive_backfill", "archive_raw", "cold_path_job",
+    "aggregate_backfill_job", "aggregate_compaction_job", "aggregate_repair_job", "append_aggregates", "archive_backfill", "archive_raw", "cold_path_job",
     "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "hot_path_job", "refresh_view", "resume_aggregation",
     "route_errors", "run_dual_path", "watermarked_aggregates",
 ]

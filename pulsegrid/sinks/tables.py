@@ -9,6 +9,7 @@ jobs correct the aggregate table with :func:`revise_aggregates`.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsegrid import schemas
 from pulsegrid.functions.ordering import utc_year
-from pulsegrid.sources.tables import EARLIER, REVISIONS, committed_folders, path_exists, read_aggregates, subfolders
+from pulsegrid.operators.windows import one_row_per_window
+from pulsegrid.sources.tables import (
+    COMPACTED,
+    EARLIER,
+    REVISIONS,
+    WINDOW_KEY,
+    aggregate_layers,
+    aggregates_sql,
+    appended_files,
+    committed_folders,
+    newest_compaction,
+    path_exists,
+    read_aggregates,
+    subfolders,
+    write_once,
+)
 
 ARCHIVE_SCHEMA = "data binary, year int"
 QUARANTINE_SCHEMA = (
@@ -60,7 +76,7 @@ def _keep_earlier_rows(spark: SparkSession, target: str) -> None:
     """
     if not path_exists(spark, target) or path_exists(spark, f"{target}/_spark_metadata"):
         return
-    rows = spark.read.schema(schemas.AGGREGATE).parquet(target)
+    rows = appended_files(spark, target, newest_compaction(spark, target))
     if not committed_folders(spark, f"{target}/{EARLIER}") and not rows.isEmpty():
         rows.write.parquet(f"{target}/{EARLIER}/copy-{uuid.uuid4().hex[:12]}")
 
@@ -79,6 +95,61 @@ def revise_aggregates(windows: DataFrame, target: str) -> None:
     windows.select(*schemas.AGGREGATE_COLUMNS).write.parquet(f"{folder}/revision={max(taken, default=0) + 1}")
 
 
+# Files changed this long before the newest one are told apart by their time alone,
+# later ones by name, since clocks of storage servers may differ.
+CLOCK_SLACK_MS = 3_600_000
+
+
+def publish_aggregates(spark: SparkSession, target: str, name: str) -> None:
+    """Make the table at ``target`` readable as ``name`` in the catalog, revisions and compactions included.
+
+    Publish it again after each of those; readers see the view before or after. Rows
+    that a stream appends need nothing. The table must hold a file.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {aggregates_sql(spark, target)}")
+
+
+def compact_aggregates(spark: SparkSession, target: str) -> bool:
+    """Rewrite the aggregate table as one row per window in few sorted files.
+
+    Returns whether there was anything to rewrite. The rows go to a new folder of the
+    table. They count from the moment its description is in place, which is one atomic
+    rename: readers see the table before or after, and an interrupted rewrite changes
+    nothing. A stream and revisions can go on meanwhile; what they add later is read on
+    top. If two rewrites end at once, one of them fails. The files that were
+    taken in stay, unread.
+
+    Rows equal in all columns are replays and count once, also across rewrites if the
+    window had a single row. A partial result that is appended again after it was merged
+    with others counts again.
+    """
+    done = newest_compaction(spark, target)
+    files = appended_files(spark, target, done)
+    layers = aggregate_layers(spark, target, files, done)
+    if not layers.revisions and not layers.earlier and files.isEmpty():
+        return False
+    rows = one_row_per_window(layers.appended).withColumn("revision", F.lit(None).cast("long"))
+    if layers.revised is not None:
+        rows = rows.unionByName(layers.revised)
+    folder = f"{target}/{COMPACTED}"
+    data = f"{folder}/data-{uuid.uuid4().hex[:12]}"
+    rows.hint("rebalance").sortWithinPartitions(*WINDOW_KEY).write.parquet(data)
+
+    since, names = (done.since, done.files) if done else (0, {})
+    changed = files.select(F.col("_metadata.file_name").alias("name"), F.unix_millis("_metadata.file_modification_time").alias("ms"))
+    newest = changed.agg(F.max("ms")).first()[0]
+    if newest is not None:
+        since = max(since, newest - CLOCK_SLACK_MS)
+        late = {r.name: r.ms for r in changed.where(F.col("ms") > since).distinct().collect()}
+        names = {name: ms for name, ms in {**names, **late}.items() if ms > since}
+    described = {
+        "data": data, "revision": max([done.revision if done else 0, *layers.revisions]), "since": since, "files": names,
+        "earlier": [*(done.earlier if done else []), *layers.earlier],
+    }
+    write_once(spark, f"{folder}/{done.version + 1 if done else 1}.json", json.dumps(described))
+    return True
+
+
 def append_aggregates(
     aggregates: DataFrame, target: str, checkpoint: str, trigger: str | None = "availableNow"
 ) -> StreamingQuery:
