@@ -19,14 +19,18 @@ from pulsegrid.schemas import RECORD_KEY
 from pulsegrid.session import prepare_session, run_folder
 from pulsegrid.sinks import tables as sinks
 from pulsegrid.sources import tables
-from pulsegrid.streaming import cold_path, hot_path
+from pulsegrid.streaming import cold_path, hot_path, progress
 
 
-def _source(spark: SparkSession, root: str, streaming: bool = True) -> DataFrame:
+# The archive is flushed after this many bytes, or after 60 seconds in a continuous job.
+FLUSH_BYTES = 5 << 20
+
+
+def _source(spark: SparkSession, root: str, streaming: bool = True, max_bytes: int | None = None) -> DataFrame:
     prepare_session(spark)
     cores = spark.sparkContext.defaultParallelism
     path = tables.table_path(root, "stream_records")
-    return tables.read_records(spark, path, streaming=streaming, min_partitions=cores)
+    return tables.read_records(spark, path, streaming=streaming, max_bytes_per_trigger=max_bytes, min_partitions=cores)
 
 
 def watermarked_aggregates(spark: SparkSession, root: str) -> DataFrame:
@@ -61,16 +65,32 @@ def cold_path_job(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_aggregates(spark, target)
 
 
+def continue_aggregation(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Run the cold path over what landed since its last run in ``work``; the table afterwards.
+
+    Read positions and open windows are saved in ``work``, so a window that was open when
+    the last run ended is completed by this one.
+    """
+    prepare_session(spark)
+    records = tables.read_records(spark, landing, streaming=True)
+    target = f"{work}/sensor_aggregates"
+    cold_path.await_all(cold_path.run_cold_path(records, target, f"{work}/quarantine", f"{work}/checkpoints", trigger="availableNow"))
+    return tables.read_aggregates(spark, target)
+
+
 def resume_aggregation(spark: SparkSession, root: str) -> DataFrame:
     """Run the cold path, stop, and restart it on the same saved state; the table afterwards."""
     work = run_folder(spark, "resume")
-    target = f"{work}/sensor_aggregates"
     for _ in range(2):
-        started = cold_path.run_cold_path(
-            _source(spark, root), target, f"{work}/quarantine", f"{work}/checkpoints", trigger="availableNow"
-        )
-        cold_path.await_all(started)
-    return tables.read_aggregates(spark, target)
+        out = continue_aggregation(spark, tables.table_path(root, "stream_records"), work)
+    return out
+
+
+def continue_view(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Refresh the view in ``work`` with the records that landed since its last refresh; the view afterwards."""
+    prepare_session(spark)
+    records = tables.read_records(spark, landing, streaming=True)
+    return hot_path.refresh_view(spark, records, f"{work}/view", f"{work}/checkpoint", f"{work}/refresh_log")
 
 
 def route_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -102,9 +122,9 @@ def refresh_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Archive each record's payload from the stream; the archive read back."""
+    """Archive each record's payload from the stream, a few megabytes at a time; the archive read back."""
     work = run_folder(spark, "archive")
-    once = ingest.dedup_records(_source(spark, root))
+    once = ingest.dedup_records(_source(spark, root, max_bytes=FLUSH_BYTES))
     sinks.archive_raw(once, f"{work}/archive", f"{work}/checkpoint").awaitTermination()
     return sinks.read_archive(spark, f"{work}/archive")
 
@@ -215,22 +235,31 @@ def debug_tap(spark: SparkSession, root: str) -> DataFrame:
     return tap.debug_tap(windows.tumbling_aggregates(readings))
 
 
-def run_dual_path(spark: SparkSession, root: str) -> DataFrame:
-    """Feed the hot view, the aggregate table and the archive from one stream.
+OUTPUTS = ["view", "aggregates", "archive"]
+
 
-    Each output is its own query with its own checkpoint, so a slow one never
-    holds up the others. Returns one row per output with the rows it holds.
+def feed_outputs(spark: SparkSession, landing: str, work: str, outputs: list[str] = OUTPUTS) -> None:
+    """Feed the hot view, the aggregate table and the archive from what landed since their last runs in ``work``.
+
+    Each output is its own query with its own checkpoint, so a slow or stopped one never
+    holds up the others. Their progress is logged at every commit.
     """
+    prepare_session(spark)
+    records = tables.read_records(spark, landing, streaming=True)
+    source = {name: progress.watched(records, name) for name in outputs}
+    start = {
+        "view": lambda r: hot_path.start_view(r, f"{work}/view", f"{work}/checkpoints/view"),
+        "aggregates": lambda r: sinks.append_aggregates(cold_path.watermarked_aggregates(r), f"{work}/aggregates", f"{work}/checkpoints/aggregates"),
+        "archive": lambda r: sinks.archive_raw(ingest.dedup_records(r), f"{work}/archive", f"{work}/checkpoints/archive"),
+    }
+    with progress.ProgressLog(spark, f"{work}/progress") as log:
+        log.wait([start[name](rows) for name, rows in source.items()])
+
+
+def run_dual_path(spark: SparkSession, root: str) -> DataFrame:
+    """Feed all outputs from one stream. One row per output with the rows it holds."""
     work = run_folder(spark, "dual-path")
-    source = _source(spark, root)
-    started = [
-        hot_path.start_view(source, f"{work}/view", f"{work}/checkpoints/view"),
-        sinks.append_aggregates(
-            cold_path.watermarked_aggregates(source), f"{work}/aggregates", f"{work}/checkpoints/aggregates"
-        ),
-        sinks.archive_raw(ingest.dedup_records(source), f"{work}/archive", f"{work}/checkpoints/archive"),
-    ]
-    cold_path.await_all(started)
+    feed_outputs(spark, tables.table_path(root, "stream_records"), work)
     outputs = [
         ("hot_view", hot_path.read_view(spark, f"{work}/view")),
         ("aggregates", tables.read_aggregates(spark, f"{work}/aggregates")),
@@ -243,9 +272,18 @@ def run_dual_path(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def output_progress_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each output has read the stream after a run of all of them."""
+    work = run_folder(spark, "output-progress")
+    landing = tables.table_path(root, "stream_records")
+    feed_outputs(spark, landing, work)
+    return progress.output_progress(progress.read_log(spark, f"{work}/progress"), tables.read_records(spark, landing), OUTPUTS)
+
+
 __all__ = [
     "aggregate_backfill_job", "aggregate_compaction_job", "aggregate_repair_job", "append_aggregates", "archive_backfill", "archive_raw", "cold_path_job",
-    "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "hot_path_job", "refresh_view", "resume_aggregation",
+    "continue_aggregation", "continue_view", "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "feed_outputs", "hot_path_job",
+    "output_progress_report", "refresh_view", "resume_aggregation",
     "route_errors", "run_dual_path", "watermarked_aggregates",
 ]
 

@@ -56,6 +56,14 @@ def write_once(spark: SparkSession, path: str, text: str) -> None:
     files.rename(waiting, target, gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0))
 
 
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in place of one with that name."""
+    fs, target = _file_system(spark, path)
+    out = fs.create(target, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
@@ -91,13 +99,14 @@ def read_records(
     path: str,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     min_partitions: int | None = None,
 ) -> DataFrame:
     """Read stream records with the declared envelope schema.
 
     Every row comes back unchanged, repeats included. With ``streaming`` the
-    same rows arrive as micro-batches, at most ``max_files_per_trigger`` files
-    at a time. A batch read is spread over ``min_partitions`` tasks if one is
+    same rows arrive as micro-batches, at most ``max_files_per_trigger`` files or
+    about ``max_bytes_per_trigger`` bytes at a time (one file at least). A batch read is spread over ``min_partitions`` tasks if one is
     given, see :func:`spread`.
     """
     if not streaming:
@@ -106,6 +115,8 @@ def read_records(
     reader = spark.readStream.schema(schemas.ENVELOPE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(_stream_source_path(spark, path))
 
 
