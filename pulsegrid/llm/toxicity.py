@@ -1,20 +1,25 @@
 """Score texts for toxicity by how well two dictionaries compress them.
 
-One zstandard dictionary is built from ordinary text, a second one from the words
-that are typical of toxic texts and the same ordinary text. A window of words that
-compresses better with the second holds such words. Ordinary windows compress
-almost alike with both, whatever the language.
-
-A text's evidence is its largest difference over all windows. Its score comes
-from a logistic curve whose 0.7 lies at the evidence that separates toxic from
-ordinary training texts best.
+One zstandard dictionary is trained on runs of ordinary text, the other one on the same
+runs and on the shortest windows of toxic text, single words, that set it apart. A
+window that compresses better with the second reads like toxic text.
+
+A compressor finds no matches under a few bytes, and many chance ones inside words. So
+each word is written as codes of its beginnings, from three bytes to the whole word:
+words with a common stem share their first codes and nothing else.
+
+A text's evidence is what the toxic dictionary saves on its most telling windows. Its
+score comes from a logistic curve whose 0.7 lies at the evidence that separates toxic
+from ordinary texts best, among labelled texts that neither dictionary has seen.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +34,24 @@ from pulsegrid.llm.common import read_documents
 SAMPLE_TEXTS = 2000
 SAMPLE_BYTES = 20_000
 
-WINDOW_WORDS = 16
-ORDINARY_BYTES = 3000
+# One labelled text of this many calibrates the threshold and stays out of the dictionaries.
+CALIBRATION_STEP = 4
+# A false alarm weighs as much as this many toxic texts missed.
+FALSE_ALARM = 3
+
+WINDOW_WORDS = 8
+TELLING_WINDOWS = 4
+ORDINARY_BYTES = 60_000
 LEVEL = 9
 
-# A word is typical of toxic texts if it stands in different surroundings there
-# (at least 4, and one for every 12 texts) and this many times as often as in
-# ordinary texts.
+# A word sets toxic text apart if it stands in this many different surroundings there,
+# and this many times as often as in ordinary texts.
 MIN_SURROUNDINGS = 4
-TEXTS_PER_SURROUNDING = 12
-MIN_RATIO = 12
+MIN_RATIO = 30
+
+# Lengths of the coded beginnings of a word, besides the whole word.
+BEGINNINGS = (3, 4, 5, 6, 8)
+MARKS = b".,;:!?\"'()|-*#$%"
 
 FLAGGED = 0.7
 
@@ -51,31 +64,55 @@ class Model(NamedTuple):
     threshold: float
 
 
+@lru_cache(1 << 17)
+def coded(word: bytes) -> bytes:
+    """Three bytes for each beginning of a word, and for the word itself."""
+    word = word.strip(MARKS)
+    starts = [word[:n] for n in BEGINNINGS if len(word) > n]
+    return b"".join(zlib.crc32(start).to_bytes(4, "little")[:3] for start in (*starts, word)) if word else b""
+
+
 def windows(text: bytes, size: int = WINDOW_WORDS) -> list[bytes]:
-    """Consecutive runs of words in lower case; an empty text has none."""
-    words = text.lower().split()
-    return [b" ".join(words[i : i + size]) for i in range(0, len(words), size)]
+    """Consecutive runs of coded words in lower case; an empty text has none."""
+    words = [coded(w) for w in text.lower().split()]
+    return [b"".join(words[i : i + size]) for i in range(0, len(words), size)]
 
 
 def surroundings(texts: Iterable[bytes]) -> Counter:
     """In how many different pairs of neighbours each word stands; copies of a passage count once."""
     seen = defaultdict(set)
     for text in texts:
-        words = [b"", *(w.strip(b".,;:!?\"'()|-") for w in text.lower().split()), b""]
+        words = [b"", *(w.strip(MARKS) for w in text.lower().split()), b""]
         for before, word, after in zip(words, words[1:], words[2:]):
             seen[word].add(hash((before, after)))
     return Counter({word: len(pairs) for word, pairs in seen.items() if word})
 
 
-def typical_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Words typical of toxic texts, the most frequent last."""
+def telling_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Words that set toxic texts apart, the most frequent last."""
     ours, others = surroundings(toxic), surroundings(ordinary)
     per_other = (sum(ours.values()) + 1) / (sum(others.values()) + 1)
-    least = max(MIN_SURROUNDINGS, len(toxic) / TEXTS_PER_SURROUNDING)
-    found = [w for w, n in ours.items() if n >= least and n >= MIN_RATIO * per_other * (others[w] + 0.5)]
+    found = [w for w, n in ours.items() if n >= MIN_SURROUNDINGS and n >= MIN_RATIO * per_other * (others[w] + 0.5)]
     return sorted(found, key=lambda w: (ours[w], w))
 
 
+def ordinary_runs(texts: list[bytes], size: int = ORDINARY_BYTES) -> bytes:
+    """Coded runs of ordinary text, each with new words for the most part; the first found stand last."""
+    seen: set[bytes] = set()
+    runs, held = [], 0
+    split = [text.lower().split() for text in texts]
+    for start in range(0, max(map(len, split), default=0), WINDOW_WORDS):
+        for words in split:
+            run = {w.strip(MARKS) for w in words[start : start + WINDOW_WORDS]}
+            if 2 * len(run - seen) >= WINDOW_WORDS:
+                seen |= run
+                runs.append(b"".join(coded(w) for w in words[start : start + WINDOW_WORDS]))
+                held += len(runs[-1])
+        if held >= size:
+            break
+    return b"".join(reversed(runs))[-size:]
+
+
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         LEVEL, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_dict_id=0
@@ -86,28 +123,27 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def evidence(text: bytes, plain: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> float:
-    """Bytes that the toxic dictionary saves on a text's two most telling windows; the second counts a tenth."""
+    """Bytes that the toxic dictionary saves on a text's most telling windows."""
     saved = sorted(len(plain.compress(w)) - len(toxic.compress(w)) for w in windows(text))
-    return max(0, saved[-1]) + max(0, saved[-2] if len(saved) > 1 else 0) / 10 if saved else 0.0
+    return float(sum(max(0, s) for s in saved[-TELLING_WINDOWS:]))
 
 
 def train(toxic: list[bytes], ordinary: list[bytes]) -> Model:
-    """Build both dictionaries and calibrate the threshold on the same texts.
+    """Train both dictionaries, and calibrate the threshold on texts kept out of them.
 
-    The threshold makes the share of toxic texts above it exceed that of
-    ordinary ones by most. Without typical words nothing is ever flagged.
+    Without words that set toxic texts apart, nothing is ever flagged.
     """
-    found = typical_words(toxic, ordinary)
-    # Windows from all over the ordinary sample, evenly spaced.
-    all_windows = [w for text in ordinary for w in windows(text)]
-    step = max(1, len(all_windows) * 100 // ORDINARY_BYTES)
-    base = b" ".join(all_windows[::step])[:ORDINARY_BYTES] or b"the of and to in "
+    (ours, our_rest), (others, other_rest) = (
+        ([t for i, t in enumerate(texts) if i % CALIBRATION_STEP], texts[::CALIBRATION_STEP]) for texts in (toxic, ordinary)
+    )
+    base = ordinary_runs(others) or coded(b"the")
+    found = telling_words(ours, others)
     if not found:
         return Model(base, base, math.inf)
-    contents = base, b" " + b" ".join(found) + b" " + base
+    contents = base, b"".join(map(coded, found)) + base
     both = [compressor(c) for c in contents]
-    high, low = (np.array([evidence(t, *both) for t in texts] or [0.0]) for texts in (toxic, ordinary))
-    return Model(*contents, float(max(range(1, 20), key=lambda t: np.mean(high >= t) - np.mean(low >= t))))
+    high, low = (np.array([evidence(t, *both) for t in texts] or [0.0]) for texts in (our_rest, other_rest))
+    return Model(*contents, float(max(range(1, 60), key=lambda t: np.mean(high >= t) - FALSE_ALARM * np.mean(low >= t))))
 
 
 def score(found: float, threshold: float) -> float:
@@ -121,7 +157,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Train on up to ``SAMPLE_TEXTS`` labelled texts of each class, chosen by a hash of their keys.
 
     Sampled texts over ``SAMPLE_BYTES`` bytes are left out of training. Rows
-    with a null key, label or text are not used.
+    with a null key, label or text are not used. Repeated rows add nothing to the
+    dictionaries.
     """
     spark = docs.sparkSession
     chosen = {}
@@ -129,9 +166,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         rows = labels.where((F.col(label) == value) & F.col(key).isNotNull()).select(key).distinct()
         chosen.update((r[0], value) for r in rows.orderBy(F.xxhash64(key), key).limit(SAMPLE_TEXTS).collect())
     keys = spark.createDataFrame([(k, v) for k, v in chosen.items()] , labels.select(F.col(key).alias("k"), F.col(label).alias("v")).schema)
-    sample = docs.where(F.octet_length(text) <= SAMPLE_BYTES).join(F.broadcast(keys), F.col(key) == F.col("k"))
+    texts_by_key = docs.where(F.octet_length(text) <= SAMPLE_BYTES).select(F.col(key).alias("key"), F.col(text).cast("binary").alias("t"))
+    sample = texts_by_key.join(F.broadcast(keys), F.col("key") == F.col("k"))
     texts = {0: [], 1: []}
-    for row in sample.select("v", F.col(text).cast("binary").alias("t")).orderBy("k").collect():
+    for row in sample.select("v", "t").orderBy(F.xxhash64("k"), "k", "t").collect():
         texts[row.v].append(bytes(row.t))
     return train(texts[1], texts[0])
 
@@ -150,7 +188,11 @@ def toxicity(spark: SparkSession, text: str | Column, model: Model) -> Column:
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of each document, learned from two thirds of the labelled ones; the other third is held out."""
+    """Toxicity of each document, learned from two thirds of the labelled ones; the other third is held out.
+
+    Each row is scored, repeated ones alike. Empty tables give no rows; without labels,
+    all scores are 0.
+    """
     docs, labels = read_documents(spark, root), read_documents(spark, root, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = fit(docs, labels.where(~held_out))
