@@ -27,8 +27,8 @@ from pulsegrid.llm.common import MASK, MULTIPLIER, gram_hashes, mixed, read_docu
 
 # Words whose pairs are sorted together before they leave a task, and counts that
 # one part of the model holds at least, unless it is the last.
-SORTED_WORDS = 1 << 22
-PART_COUNTS = 1 << 24
+SORTED_WORDS = 1 << 20
+PART_COUNTS = 1 << 22
 
 # A document passes the basic checks with at least MIN_WORDS words, at most
 # MAX_REPEATED percent of them in repeated runs of REPEAT_WORDS words.
