@@ -52,7 +52,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def host_and_path(url: str) -> tuple[Column, Column]:
     """Host in lower case and path without query; both empty for null or where ``://`` is missing."""
-    part = lambda i: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", i), F.lit(""))
+    part = lambda i: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", i), F.lit(""))
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
@@ -78,7 +78,7 @@ def parent_links(pages: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     hosts = pages.where(F.length("host").between(1, MAX_HOST)).select("host").distinct().select(labels.alias("l")).where(F.size("l") > 2)
     steps = hosts.select("l", F.explode(F.sequence(F.lit(1), F.size("l") - 2)).alias("i"))
-    domain = lambda start: F.array_join(F.slice("l", start, F.size("l")), ".")
+    domain = lambda start: F.array_join(F.slice("l", start, F.size("l")), ".")
     up = steps.select(domain(F.col("i")).alias("source"), domain(F.col("i") + 1).alias("target")).distinct()
     return up.unionByName(up.select(F.col("target").alias("source"), F.col("source").alias("target"))).withColumn("links", F.lit(1).cast("long"))
 
@@ -128,7 +128,7 @@ def judge_pages(
 
     graph = host_links(parsed).unionByName(parent_links(parsed))
     scores = spread(seeds, graph.groupBy("source", "target").agg(F.sum("links").alias("links"))).groupBy(F.col("host").alias("of"))
-    score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
+    score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     hosts = materialize(scores.agg(score("trust"), score("distrust")), "hosts")
     average = hosts.agg(F.avg("distrust")).first()[0] or 0.0
     bad = (F.col("distrust") > threshold * F.col("trust")) & (F.col("distrust") > average)

@@ -75,7 +75,7 @@ def _close(nodes: DataFrame) -> DataFrame:
     within two bits is linked to the smallest within one, so the links grow
     with the fingerprints, not with their pairs.
     """
-    flip = lambda name: F.expr(f"if({name} < 0, 0L, shiftleft(1L, {name}))")
+    flip = lambda name: F.expr(f"if({name} < 0, 0L, shiftleft(1L, {name}))")
     bits = F.sequence(F.lit(-1), F.lit(63))
     one = nodes.select("f", F.explode(bits).alias("i")).select("f", "i", F.col("f").bitwiseXOR(flip("i")).alias("at"))
     two = one.select("f", "i", "at", F.explode(bits).alias("j")).where("j > i or (i = -1 and j = -1)")

@@ -224,7 +224,7 @@ def _halves(edges: DataFrame, need: int) -> DataFrame:
     half = (need + 1) // 2
     on_right = need - half + 1
     left, right = F.length("left"), F.length("right")
-    part = lambda column, start, size: F.substring(column, start, F.greatest(size, F.lit(0)))
+    part = lambda column, start, size: F.substring(column, start, F.greatest(size, F.lit(0)))
     upper = edges.where(left >= half).select(
         F.xxhash64("key", F.lit("left"), part("left", left - half + 1, F.lit(half))).alias("key"),
         F.lit(need - half).alias("need"),

@@ -10,7 +10,7 @@ from pulsegrid.llm import quality
 
 def slow_measures(text):
     text = text or ""
-    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t)
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t)
     words = split(text)
     runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     repeated = {j for i, run in enumerate(runs) if runs.count(run) > 1 for j in range(i, i + 8)}

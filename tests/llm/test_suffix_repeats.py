@@ -30,8 +30,8 @@ def check(spark, texts, least=40, spread=16):
 @pytest.fixture(scope="module")
 def mixed_texts():
     rng = random.Random(5)
-    word = lambda: "".join(rng.choice("abcdé") for _ in range(rng.randint(1, 5)))
-    text = lambda n: " ".join(word() for _ in range(n))
+    word = lambda: "".join(rng.choice("abcdé") for _ in range(rng.randint(1, 5)))
+    text = lambda n: " ".join(word() for _ in range(n))
     passages = [text(n) for n in (12, 20, 40)]
     texts = [None, "", "a", "a" * 300, "ab" * 90, passages[2], passages[2], text(3000)]
     for _ in range(60):

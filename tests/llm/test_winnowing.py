@@ -31,7 +31,7 @@ def by_force(texts, items):
 @pytest.fixture(scope="module")
 def tables():
     rng = random.Random(2)
-    text = lambda n, most=4000: " ".join(f"w{rng.randrange(most)}" for _ in range(n))
+    text = lambda n, most=4000: " ".join(f"w{rng.randrange(most)}" for _ in range(n))
     items = [(i, text(rng.randint(1, 45))) for i in range(30)]
     items += [(30, None), (31, ""), (32, "Only"), (33, items[3][1]), (34, "á é í ó ú à è ì ò ù"), (35, "a " * 30), (36, text(5))]
     texts = [None, "", "!?", "only this", "Á É", "á é-í, ó ú à è ì ò Ù", "á é-í, ó ú à è ì ò ù!", "a " * 50, "A\n" * 12]
