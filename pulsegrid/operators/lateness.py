@@ -32,13 +32,15 @@ ORDER = ["_arrival_ms", "shard_id", "_seq"]
 
 
 def replay_watermarks(
-    readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS, partitions: int | None = None
+    readings: DataFrame, delay_ms: int = 10_000, size_ms: int = MINUTE_MS, partitions: int | None = None,
+    newest_ms: int | None = None,
 ) -> DataFrame:
     """Every reading with ``window_end_millis``, ``watermark_millis`` and ``late``.
 
     ``readings`` holds each record once, with ``approximate_arrival_timestamp``,
     ``shard_id``, ``sequence_number`` and ``event_time``. ``partitions``
-    defaults to the session's shuffle partitions.
+    defaults to the session's shuffle partitions. ``newest_ms`` is the greatest event
+    time among readings that came before all of these, if there were any.
     """
     spark = readings.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -56,7 +58,7 @@ def replay_watermarks(
     before_part = parts.select("_part", F.max("_part_max").over(earlier).alias("_before_part"))
     in_part = Window.partitionBy("_part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     replayed = ranged.join(F.broadcast(before_part), "_part").withColumn(
-        "_max_before", F.greatest("_before_part", F.max("_event_ms").over(in_part))
+        "_max_before", F.greatest("_before_part", F.max("_event_ms").over(in_part), F.lit(newest_ms).cast("long"))
     )
     window_end = floor_millis(F.col("_event_ms"), size_ms) + F.lit(size_ms)
     watermark = F.col("_max_before") - F.lit(delay_ms)

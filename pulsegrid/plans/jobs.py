@@ -19,7 +19,7 @@ from pulsegrid.schemas import RECORD_KEY
 from pulsegrid.session import prepare_session, run_folder
 from pulsegrid.sinks import tables as sinks
 from pulsegrid.sources import tables
-from pulsegrid.streaming import cold_path, hot_path, progress
+from pulsegrid.streaming import cold_path, corrections, hot_path, progress
 
 
 # The archive is flushed after this many bytes, or after 60 seconds in a continuous job.
@@ -86,6 +86,14 @@ def resume_aggregation(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def continue_corrections(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Store and correct windows for what landed since the last run in ``work``; all windows corrected so far."""
+    prepare_session(spark)
+    records = tables.read_records(spark, landing, streaming=True)
+    corrections.correct_windows(records, f"{work}/sensor_aggregates", f"{work}/corrections").awaitTermination()
+    return corrections.late_corrections(spark, f"{work}/corrections")
+
+
 def continue_view(spark: SparkSession, landing: str, work: str) -> DataFrame:
     """Refresh the view in ``work`` with the records that landed since its last refresh; the view afterwards."""
     prepare_session(spark)
@@ -282,7 +290,7 @@ def output_progress_report(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "aggregate_backfill_job", "aggregate_compaction_job", "aggregate_repair_job", "append_aggregates", "archive_backfill", "archive_raw", "cold_path_job",
-    "continue_aggregation", "continue_view", "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "feed_outputs", "hot_path_job",
+    "continue_aggregation", "continue_corrections", "continue_view", "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "feed_outputs", "hot_path_job",
     "output_progress_report", "refresh_view", "resume_aggregation",
     "route_errors", "run_dual_path", "watermarked_aggregates",
 ]

@@ -120,6 +120,12 @@ def read_records(
     return reader.parquet(_stream_source_path(spark, path))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly under ``path``; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Folders directly under ``path``; none if it does not exist."""
     fs, hpath = _file_system(spark, path)
@@ -165,11 +171,7 @@ class AggregateLayers(NamedTuple):
 
 
 def newest_compaction(spark: SparkSession, path: str) -> Compaction | None:
-    fs, folder = _file_system(spark, f"{path}/{COMPACTED}")
-    if not fs.exists(folder):
-        return None
-    found = [status.getPath().getName() for status in fs.listStatus(folder)]
-    versions = [int(name.split(".")[0]) for name in found if re.fullmatch(r"[0-9]+\.json", name)]
+    versions = [int(name.split(".")[0]) for name in file_names(spark, f"{path}/{COMPACTED}") if re.fullmatch(r"[0-9]+\.json", name)]
     if not versions:
         return None
     written = spark.read.schema(COMPACTION_SCHEMA).json(f"{path}/{COMPACTED}/{max(versions)}.json").first()
