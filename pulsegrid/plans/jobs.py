@@ -19,7 +19,7 @@ from pulsegrid.schemas import RECORD_KEY
 from pulsegrid.session import prepare_session, run_folder
 from pulsegrid.sinks import tables as sinks
 from pulsegrid.sources import tables
-from pulsegrid.streaming import cold_path, corrections, hot_path, progress
+from pulsegrid.streaming import cold_path, corrections, fields, hot_path, progress
 
 
 # The archive is flushed after this many bytes, or after 60 seconds in a continuous job.
@@ -101,6 +101,14 @@ def continue_view(spark: SparkSession, landing: str, work: str) -> DataFrame:
     return hot_path.refresh_view(spark, records, f"{work}/view", f"{work}/checkpoint", f"{work}/refresh_log")
 
 
+def continue_fields(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Refresh the view in ``work``, give new payload keys a column, and list those columns' values."""
+    continue_view(spark, landing, work)
+    fields.note_fields(spark, f"{work}/view", f"{work}/fields", f"{work}/fields_checkpoint").awaitTermination()
+    types = fields.field_types(spark, f"{work}/fields")
+    return fields.field_values(fields.grown_view(spark, f"{work}/view", types), types)
+
+
 def route_errors(spark: SparkSession, root: str) -> DataFrame:
     """File rejected records by error type and year from the stream; the filed rows."""
     work = run_folder(spark, "quarantine")
@@ -290,7 +298,7 @@ def output_progress_report(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "aggregate_backfill_job", "aggregate_compaction_job", "aggregate_repair_job", "append_aggregates", "archive_backfill", "archive_raw", "cold_path_job",
-    "continue_aggregation", "continue_corrections", "continue_view", "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "feed_outputs", "hot_path_job",
+    "continue_aggregation", "continue_corrections", "continue_fields", "continue_view", "debug_tap", "delivery_reconciliation", "ensure_aggregate_table", "feed_outputs", "hot_path_job",
     "output_progress_report", "refresh_view", "resume_aggregation",
     "route_errors", "run_dual_path", "watermarked_aggregates",
 ]
