@@ -25,8 +25,10 @@ STEPS = 20
 # Steps planned together before their result is stored.
 STORE_EVERY = 4
 
-# Longest host name that the DNS allows; longer ones have no parent domains.
+# Longest host name that the DNS allows. A longer one counts as linked to its last
+# TAIL_LABELS labels, and not to every domain between, so that its rows stay small.
 MAX_HOST = 253
+TAIL_LABELS = 4
 
 # A host is blocked if its distrust exceeds this many times its trust.
 THRESHOLD = 1.0
@@ -76,10 +78,13 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
 def parent_links(pages: DataFrame) -> DataFrame:
     """``(source, target, links)`` between each host and its parent domain, up to the last two labels."""
     labels = F.split("host", r"\.")
-    hosts = pages.where(F.length("host").between(1, MAX_HOST)).select("host").distinct().select(labels.alias("l")).where(F.size("l") > 2)
-    steps = hosts.select("l", F.explode(F.sequence(F.lit(1), F.size("l") - 2)).alias("i"))
+    hosts = pages.where("host <> ''").select("host").distinct().select("host", labels.alias("l")).where(F.size("l") > 2)
+    last = F.size("l") - 1
+    tail = F.array_distinct(F.concat(F.array(F.lit(1)), F.sequence(F.greatest(F.lit(1), last + 2 - TAIL_LABELS), last)))
+    starts = F.when(F.length("host") <= MAX_HOST, F.sequence(F.lit(1), last)).otherwise(tail)
+    steps = hosts.select("l", starts.alias("starts")).select("l", F.explode(F.arrays_zip("starts", F.slice("starts", 2, F.size("starts")).alias("next"))).alias("s"))
     domain = lambda start: F.array_join(F.slice("l", start, F.size("l")), ".")
-    up = steps.select(domain(F.col("i")).alias("source"), domain(F.col("i") + 1).alias("target")).distinct()
+    up = steps.where("s.next is not null").select(domain(F.col("s.starts")).alias("source"), domain(F.col("s.next")).alias("target")).distinct()
     return up.unionByName(up.select(F.col("target").alias("source"), F.col("source").alias("target"))).withColumn("links", F.lit(1).cast("long"))
 
 

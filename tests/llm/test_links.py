@@ -46,3 +46,12 @@ def test_links_decide_where_no_rule_fits(spark):
     ]
     found = {r.page_id: r.verdict for r in links.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "allow", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "allow", 7: "block"}
+
+
+def test_hosts_of_any_length_have_parent_domains(spark):
+    long = ".".join(["x" * 50] * 8)
+    hosts = spark.createDataFrame([("a.b.c.net",), (f"{long}.b.net",), ("y" * 300 + ".d.net",), ("net",), ("",)], "host string")
+    up = {("a.b.c.net", "b.c.net"), ("b.c.net", "c.net"), ("y" * 300 + ".d.net", "d.net")}
+    tails = [".".join(f"{long}.b.net".split(".")[-n:]) for n in (4, 3, 2)]
+    up |= set(zip([f"{long}.b.net", *tails], tails))
+    assert {(r.source, r.target) for r in links.parent_links(hosts).collect()} == up | {(b, a) for a, b in up}
