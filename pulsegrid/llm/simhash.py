@@ -85,6 +85,8 @@ def _close(nodes: DataFrame) -> DataFrame:
 
 def close_fingerprints(nodes: DataFrame, max_entry: int = MAX_ENTRY) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints ``f`` that connect all pairs differing in 1 to 3 bits."""
+    # Fingerprints are few bytes for 64 entries each, so they are spread over all tasks first.
+    nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "f")
     entries = _entries(nodes)
     shared = entries.groupBy("bit", "part").agg(F.count("*").alias("size")).where("size > 1")
     met = materialize(entries.join(shared, ["bit", "part"]), "entries")
