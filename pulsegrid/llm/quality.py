@@ -28,7 +28,7 @@ from pulsegrid.llm.common import MASK, MULTIPLIER, gram_hashes, mixed, read_docu
 # Words whose pairs are sorted together before they leave a task, and counts that
 # one part of the model holds at least, unless it is the last.
 SORTED_WORDS = 1 << 20
-PART_COUNTS = 1 << 22
+PART_COUNTS = 1 << 21
 
 # A document passes the basic checks with at least MIN_WORDS words, at most
 # MAX_REPEATED percent of them in repeated runs of REPEAT_WORDS words.
@@ -58,7 +58,7 @@ class Totals(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Parts of sorted keys with their counts, each over some hash ranges. Keys counted once are left out."""
+    """Parts of sorted keys with their counts, ``packed``, each over some hash ranges. Keys counted once are left out."""
 
     parts: list[Broadcast]
     totals: Totals
@@ -199,7 +199,7 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
 
     def share() -> None:
         # Ranges follow each other, so their keys stay sorted.
-        parts.append(spark.sparkContext.broadcast(unpacked(pa.array([d for _, d in sorted(rows)], pa.binary()))))
+        parts.append(spark.sparkContext.broadcast([d for _, d in sorted(rows)]))
 
     for row in summed.toLocalIterator():
         rows.append((row.range, bytes(row.data)))
@@ -218,7 +218,7 @@ def counts_of(keys: np.ndarray, parts: list[Broadcast]) -> np.ndarray:
     wanted, back = np.unique(keys, return_inverse=True)
     out = np.ones(len(wanted))
     for part in parts:
-        known, counts = part.value
+        known, counts = unpacked(pa.array(part.value, pa.binary()))
         if len(known):
             at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
             hit = known[at] == wanted
