@@ -29,11 +29,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 400 bytes or more that also stand elsewhere out of all documents."""
     common.prepare(spark)
-    cut = suffix_repeats.remove_repeats(docs)
+    # Other columns go by their place, so none is mistaken for one that is added.
+    cut = suffix_repeats.remove_repeats(docs.toDF(*("text" if c == "text" else f"_{i}" for i, c in enumerate(docs.columns))))
+    changed = F.col("n_removed") > 0
     # A cut through a character leaves a broken one, which goes too.
-    text = F.when(F.col("n_removed") > 0, suffix_repeats.readable("kept")).otherwise(F.col("text"))
-    cut = cut.withColumn("text", text)
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
+    cut = cut.withColumn("text", F.when(changed, suffix_repeats.readable("kept")).otherwise(F.col("text")))
+    columns = {c: F.col("text" if c == "text" else f"_{i}") for i, c in enumerate(docs.columns)}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"]).cast("long")
+    return cut.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
