@@ -213,20 +213,26 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     return Model(parts, Totals(*totals.tolist()))
 
 
-def counts_of(keys: np.ndarray, parts: list[Broadcast]) -> np.ndarray:
-    """The count of each key; 1 for keys that the model leaves out."""
-    wanted, back = np.unique(keys, return_inverse=True)
-    out = np.ones(len(wanted))
+def counts_of(keys: list[np.ndarray], parts: list[Broadcast]) -> list[np.ndarray]:
+    """The count of each key in each array; 1 for keys that the model leaves out."""
+    found = []
+    for some in keys:
+        wanted, back = np.unique(some, return_inverse=True)
+        found.append((wanted, back.astype(np.int32), np.ones(len(wanted))))
     for part in parts:
-        known, counts = unpacked(pa.array(part.value, pa.binary()))
-        if len(known):
-            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            hit = known[at] == wanted
-            out[hit] = counts[at[hit]]
+        for data in part.value:
+            known, counts = unpacked(pa.array([data], pa.binary()))
+            if not len(known):
+                continue
+            for wanted, _, out in found:
+                first, last = np.searchsorted(wanted, known[0]), np.searchsorted(wanted, known[-1], "right")
+                at = np.searchsorted(known, wanted[first:last])
+                hit = known[at] == wanted[first:last]
+                out[first:last][hit] = counts[at[hit]]
         if len(parts) > 1:
             # Read again from the local disk when next needed, so that memory holds one part.
             vars(part).pop("_value", None)
-    return out[back]
+    return [out[back] for _, back, out in found]
 
 
 def word_chance(count: np.ndarray, totals: Totals) -> np.ndarray:
@@ -244,8 +250,8 @@ def pair_chance(count: np.ndarray, following: np.ndarray, kinds: np.ndarray, alo
 def surprises(words: np.ndarray, previous: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Negative log-probability of each word after the one before it, and alone, without what the word itself adds to the counts."""
     words, previous = words >> np.uint64(24), previous >> np.uint64(24)
-    keys = word_keys(words), pair_keys(previous, words), context_keys(previous, 0), context_keys(previous, 1)
-    own, pair, following, kinds = np.split(counts_of(np.concatenate(keys), model.parts), 4)
+    keys = [word_keys(words), pair_keys(previous, words), context_keys(previous, 0), context_keys(previous, 1)]
+    own, pair, following, kinds = counts_of(keys, model.parts)
     alone = word_chance(own - 1, model.totals)
     return -np.log(pair_chance(pair - 1, following - 1, kinds - (pair == 1), alone, model.totals)), -np.log(alone)
 

@@ -58,7 +58,7 @@ def test_counts_of_all_texts_in_any_number_of_parts(spark, monkeypatch):
         for a, b in sorted(pairs)[::9]:
             keys = np.r_[quality.word_keys(hashed(b)), quality.pair_keys(hashed(a), hashed(b)), quality.context_keys(hashed(a), 0), quality.context_keys(hashed(a), 1)]
             expected = [sum(p[1] == b for p in pairs), sum(r[1:] == (a, b) for r in runs), sum(r[1] == a for r in runs), sum(p[0] == a for p in pairs)]
-            assert quality.counts_of(keys, model.parts).tolist() == expected
+            assert quality.counts_of([keys], model.parts)[0].tolist() == expected
 
 
 def test_labelled_junk_goes(spark, data_root):
