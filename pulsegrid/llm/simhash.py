@@ -80,7 +80,8 @@ def _close(nodes: DataFrame) -> DataFrame:
     one = nodes.select("f", F.explode(bits).alias("i")).select("f", "i", F.col("f").bitwiseXOR(flip("i")).alias("at"))
     two = one.select("f", "i", "at", F.explode(bits).alias("j")).where("j > i or (i = -1 and j = -1)")
     two = two.select(F.col("f").alias("b"), F.col("at").bitwiseXOR(flip("j")).alias("at"))
-    return two.join(one.groupBy("at").agg(F.min("f").alias("a")), "at").where("a <> b").select("a", "b").distinct()
+    # Spark's size estimates leave out what explode adds, so it would broadcast the points.
+    return two.join(one.groupBy("at").agg(F.min("f").alias("a")).hint("merge"), "at").where("a <> b").select("a", "b").distinct()
 
 
 def close_fingerprints(nodes: DataFrame, max_entry: int = MAX_ENTRY) -> DataFrame:
@@ -89,9 +90,9 @@ def close_fingerprints(nodes: DataFrame, max_entry: int = MAX_ENTRY) -> DataFram
     nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "f")
     entries = _entries(nodes)
     shared = entries.groupBy("bit", "part").agg(F.count("*").alias("size")).where("size > 1")
-    met = materialize(entries.join(shared, ["bit", "part"]), "entries")
+    met = materialize(entries.join(shared.hint("merge"), ["bit", "part"]), "entries")
     small = met.where(F.col("size") <= max_entry)
-    pairs = small.select("bit", "part", F.col("f").alias("a")).join(small.select("bit", "part", F.col("f").alias("b")), ["bit", "part"])
+    pairs = small.select("bit", "part", F.col("f").alias("a")).join(small.select("bit", "part", F.col("f").alias("b")).hint("merge"), ["bit", "part"])
     # A pair meets under many bits where a whole segment is equal: only its first entry counts.
     differing = F.expr("a ^ b")
     apart = differing.bitwiseAND(F.expr("if(bit < 32, 4294967295L, -4294967296L)"))
@@ -115,7 +116,7 @@ def near_duplicates(
     texts = materialize(texts, "fingerprints")
     nodes = texts.groupBy("f").agg(F.min("key").alias("least"))
     roots = connected_components(close_fingerprints(nodes.select("f"), max_entry)).withColumnRenamed("node", "f")
-    rooted = materialize(nodes.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f")), "rooted")
+    rooted = materialize(nodes.join(roots.hint("merge"), "f", "left").withColumn("root", F.coalesce("root", "f")), "rooted")
     components = rooted.select("f", "root").join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
     return texts.join(components, "f").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id"

@@ -69,3 +69,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = list(zip(order[:40], order[1:40])) + [(order[40], n) for n in order[41:]]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {**dict.fromkeys(order[:40], min(order[:40])), **dict.fromkeys(order[40:], min(order[40:]))}
+
+
+def test_links_are_not_broadcast(spark):
+    # Made-up fingerprints: all within three bits of each other, and few enough to be broadcast.
+    prints = spark.createDataFrame([(1 << a | 1 << b,) for a in range(8) for b in range(a)], "f long")
+    for links in (simhash.close_fingerprints(prints, max_entry=1), simhash._close(prints)):
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "BroadcastExchange" not in plan
