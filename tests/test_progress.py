@@ -1,5 +1,6 @@
 """The progress log of a stream's outputs, with one of them stopped for a while."""
 
+import os
 import tempfile
 
 from pulsegrid.plans import jobs
@@ -41,3 +42,18 @@ def test_backlog_is_archived_in_steps(spark, sf001):
     sizes = [p.numInputRows for p in query.recentProgress if p.numInputRows]
     assert len(sizes) > 2 and sum(sizes) == 2000
     assert jobs.sinks.read_archive(spark, f"{work}/archive").count() == 2000
+
+
+def test_archive_step_fills_a_file_per_task(spark, sf001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="steps-")
+    records = tables.read_records(spark, f"{sf001}/stream_records.parquet").limit(2000)
+    records.repartition(16).write.parquet(f"{root}/stream_records.parquet")
+    folder = f"{root}/stream_records.parquet"
+    size = sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.endswith(".parquet"))
+    runs = []
+    archive = jobs.sinks.archive_raw
+    monkeypatch.setattr(jobs.sinks, "archive_raw", lambda *args: runs.append(archive(*args)) or runs[-1])
+    # Two steps' worth of records for the session's tasks.
+    monkeypatch.setattr(jobs, "FLUSH_BYTES", size // (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1)
+    assert jobs.archive_raw(spark, root).count() == spark.read.parquet(folder).dropDuplicates(["shard_id", "sequence_number"]).count()
+    assert 2 <= len([p for p in runs[0].recentProgress if p.numInputRows]) <= 3
