@@ -170,3 +170,18 @@ def test_rounding_matches_decimal_away_from_zero(spark):
         d, p = got[v]
         assert d == cents or (near_cent and abs(d - cents) == Decimal("0.01")), v
         assert p == whole or (near_whole and abs(p - whole) == 1), v
+
+
+def test_busy_sensor_is_dealt_over_tasks(spark, sf001, monkeypatch):
+    view, history = batch._view_fields(spark, sf001), batch._aggregates(spark, sf001)
+    pairs = federation.join_live_history(view, history).groupBy("sensor_id").count()
+    monkeypatch.setattr(federation, "BROADCAST_WINDOWS", 0)
+    dealt = federation.join_live_history(view, history)
+    assert sorted(map(tuple, dealt.groupBy("sensor_id").count().collect())) == sorted(map(tuple, pairs.collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = dealt.select("sensor_id", F.spark_partition_id().alias("task"))
+        tasks = placed.groupBy("sensor_id").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+        assert tasks.orderBy(F.desc("n")).first().tasks > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
