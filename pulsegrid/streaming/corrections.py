@@ -24,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsegrid.functions.ordering import HOUR_MS, MINUTE_MS, floor_millis
 from pulsegrid.operators import ingest, lateness, readings as cold
 from pulsegrid.operators.windows import to_aggregate_rows
+from pulsegrid.schemas import RECORD_KEY
+from pulsegrid.session import materialize
 from pulsegrid.sinks import tables as sinks
 from pulsegrid.sources.tables import WINDOW_KEY, file_names, path_exists, write_once
 
@@ -32,6 +34,9 @@ DELAY_MS = 10_000
 # Additions that are merged into one once there are this many.
 MERGED_AFTER = 50
 
+# What the replay and the sums need of a reading.
+READING_COLUMNS = [*RECORD_KEY, "approximate_arrival_timestamp", "sensor_id", "temperature", "air_quality_index", "event_time"]
+
 SUMS = ["temperature", "air_quality", "readings", "late_temperature", "late_air_quality", "late_readings"]
 SUMS_SCHEMA = (
     "sensor_id string, event_time_millis bigint, temperature double, air_quality double, readings bigint, "
@@ -92,10 +97,12 @@ def _take_in(readings: DataFrame, batch: int, target: str, path: str, delay_ms:
     state = read_state(spark, path)
     if batch <= state.batch:
         return
-    replayed = lateness.replay_watermarks(readings, delay_ms, size_ms, newest_ms=state.newest_ms)
-    latest = replayed.agg(F.max(F.unix_millis("event_time"))).first()[0]
+    # Stored first: each later read of the batch itself would parse and de-duplicate its records again.
+    readings = materialize(readings.select(*READING_COLUMNS), "corrections")
+    latest = readings.agg(F.max(F.unix_millis("event_time"))).first()[0]
     if latest is None:
         return
+    replayed = lateness.replay_watermarks(readings, delay_ms, size_ms, newest_ms=state.newest_ms)
     newest = latest if state.newest_ms is None else max(latest, state.newest_ms)
     folder = f"{path}/sums/{uuid.uuid4().hex[:12]}"
     _window_sums(replayed).write.partitionBy("hour").parquet(folder)

@@ -53,3 +53,17 @@ def test_repeated_batch_changes_nothing(spark, data_root):
         assert tables.subfolders(spark, f"{work}/table/{tables.REVISIONS}")[1:] == []
     corrections._take_in(readings.limit(0), 1, f"{work}/table", f"{work}/state", 10_000, 60_000)
     assert corrections.read_state(spark, f"{work}/state") == state
+
+
+def test_a_batch_is_worked_out_once(spark, data_root):
+    readings = cold.readings_once(tables.read_records(spark, table_path(f"{data_root}/sf0.001", "stream_records"))).localCheckpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(temperature):
+        seen.add(1)
+        return temperature
+
+    work = tempfile.mkdtemp(prefix="corrections-")
+    corrections._take_in(readings.withColumn("temperature", counted("temperature")), 0, f"{work}/table", f"{work}/state", 10_000, 60_000)
+    assert seen.value == readings.count()
