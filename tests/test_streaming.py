@@ -4,6 +4,7 @@ each writing job against its batch counterpart on whole tables."""
 import datetime as dt
 import os
 import tempfile
+import threading
 import time
 
 import pytest
@@ -316,3 +317,18 @@ def test_deliveries_balance(spark, root):
     rows = jobs.delivery_reconciliation(spark, root).collect()
     assert {r.output for r in rows} == {"archive", "view", "quarantine"}
     assert all(r.balanced and r.due_records > 0 for r in rows)
+
+
+def test_deliveries_are_streamed_at_the_same_time(spark, root, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+
+    def meeting(job):
+        def run(*args):
+            together.wait()
+            return job(*args)
+
+        return run
+
+    for name in ("archive_raw", "hot_path_job", "route_errors"):
+        monkeypatch.setattr(jobs, name, meeting(getattr(jobs, name)))
+    assert jobs.delivery_reconciliation(spark, root).where("not balanced").isEmpty()
