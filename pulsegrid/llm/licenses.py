@@ -2,7 +2,8 @@
 
 A logistic regression over words and word pairs names the licence family of
 each paragraph. It learns from notices written by rule for every family, and from
-ordinary paragraphs of the corpus itself. A notice may be wrapped over several lines,
+all ordinary paragraphs of the corpus itself. It looks at the words and pairs that notices
+have, so that ordinary paragraphs which share the same ones count as one row. A notice may be wrapped over several lines,
 so neighbouring short lines are also read together. A paragraph counts as a licence only
 above a probability that ordinary paragraphs hardly ever reach. A comparison with
 the family's own wording then confirms the family; licence-like paragraphs that
@@ -17,12 +18,13 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.common import read_documents
+from pulsegrid.session import materialize
 
 # What notices call each family, and the opening words of its text.
 NAMES = {
@@ -65,13 +67,8 @@ NONE = "none"
 RARE = "rare"
 FAMILIES = [NONE, *NAMES, RARE]
 
-FEATURES = 1 << 15
-
-# Bound of the sample of ordinary paragraphs.
-SAMPLE = 5000
-
-# Notices are few, so each weighs as much as this many ordinary paragraphs.
-NOTICE_WEIGHT = 20.0
+# Notices are few, so each weighs as much as this share of all ordinary paragraphs.
+NOTICE_SHARE = 0.02
 
 # Ordinary paragraphs that may pass as licences, and the share of a text's opening
 # words that a paragraph needs for confirmation.
@@ -89,6 +86,7 @@ SIGNS = r"(?i)licen[cs]e|redistribut|permission|permitted|reserved|public|creati
 
 
 class Model(NamedTuple):
+    terms: CountVectorizerModel
     classifier: LogisticRegressionModel
     threshold: float
 
@@ -98,11 +96,10 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _features(paragraphs: DataFrame) -> DataFrame:
-    """Add a sparse vector of the words and word pairs of the column ``words``."""
+def _terms(paragraphs: DataFrame) -> DataFrame:
+    """Add ``terms``, the words and word pairs of the column ``words``."""
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = paragraphs.withColumn("terms", F.concat("words", F.filter(pairs, lambda p: p.isNotNull())))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms).drop("terms")
+    return paragraphs.withColumn("terms", F.concat("words", F.filter(pairs, lambda p: p.isNotNull())))
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -112,39 +109,37 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([*rows, *OPENINGS.items()], "family string, text string")
 
 
-def _probabilities(paragraphs: DataFrame, classifier: LogisticRegressionModel) -> DataFrame:
+def _probabilities(features: DataFrame, classifier: LogisticRegressionModel) -> DataFrame:
     """Add ``family``, the likeliest one, and ``licensed``, the probability of any family."""
-    out = classifier.transform(_features(paragraphs)).withColumn("p", vector_to_array("probability"))
+    out = classifier.transform(features).withColumn("p", vector_to_array("probability"))
     best = F.array_position(F.slice("p", 2, len(FAMILIES) - 1), F.array_max(F.slice("p", 2, len(FAMILIES) - 1))).cast("int")
     family = F.get(F.array(*map(F.lit, FAMILIES)), best)
     return out.withColumn("family", family).withColumn("licensed", 1 - F.get("p", F.lit(0))).drop("p", "features", "probability", "rawPrediction", "prediction")
 
 
-def fit(paragraphs: DataFrame, least_rows: int = 0) -> Model:
-    """Train on the notices and up to ``SAMPLE`` paragraphs ``text``, chosen by hash.
+def fit(paragraphs: DataFrame) -> Model:
+    """Train on the notices and on all paragraphs ``text`` that don't speak of licences or rights.
 
-    Sampled paragraphs that speak of licences or rights are left out. A quarter of the
-    sample stays out of training and sets the threshold. ``least_rows``, a number of
-    paragraphs that the table has at least, keeps most of them from being sorted.
+    A quarter of the ordinary paragraphs stays out of training and sets the threshold.
     """
-    spark = paragraphs.sparkSession
+    known = _terms(notices(paragraphs.sparkSession).withColumn("words", words(F.col("text"))))
+    # There are a few hundred notices, whatever the corpus.
+    vocabulary = sorted(row.term for row in known.select(F.explode("terms").alias("term")).distinct().collect())
+    terms = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True)
     plain = paragraphs.where(~F.col("text").rlike(r"(?i)licen[cs]e|copyright|rights reserved|permission") & F.col("text").rlike(r"[\p{L}\p{N}]"))
-    # Hashed with the row's number, so that a very common paragraph gets no more than its share.
-    plain = plain.select(F.xxhash64("text", F.monotonically_increasing_id()).alias("h"), "text")
-    # Twice the hashes that are needed, if no more than half of the paragraphs are left out.
-    share = min(1.0, 4 * SAMPLE / max(least_rows, 1))
-    plain = plain.where(F.col("h") <= min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1))
-    plain = plain.orderBy("h").limit(SAMPLE).select(F.lit(NONE).alias("family"), "text").distinct()
-    labelled = notices(spark).unionByName(plain).withColumn("words", words(F.col("text")))
+    plain = terms.transform(_terms(plain.select(words(F.col("text")).alias("words")))).groupBy("features").agg(F.count("*").cast("double").alias("weight"))
+    plain = materialize(plain.withColumn("held_out", F.pmod(F.xxhash64("features"), F.lit(4)) == 0), "ordinary-paragraphs")
+
+    training = plain.where("not held_out").select(F.lit(0.0).alias("label"), "features", "weight")
+    ordinary = training.agg(F.sum("weight")).first()[0] or 0.0
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
-    # The sample is small and read once per iteration, so one partition serves it best.
-    rows = _features(labelled.withColumn("label", label.cast("double"))).coalesce(1).checkpoint()
+    named = terms.transform(known).select(label.cast("double").alias("label"), "features", F.lit(max(1.0, NOTICE_SHARE * ordinary)).alias("weight"))
     trainer = LogisticRegression(family="multinomial", regParam=0.002, maxIter=30, weightCol="weight")
-    held_out = (F.col("label") == 0) & (F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
-    classifier = trainer.fit(rows.where(~held_out).select("label", "features", F.when(F.col("label") == 0, 1.0).otherwise(NOTICE_WEIGHT).alias("weight")))
-    ordinary = _probabilities(rows.where(held_out).select("words"), classifier)
-    reached = ordinary.approxQuantile("licensed", [1 - FALSE_ALARMS], 0.0001)
-    return Model(classifier, max([LEAST_PROBABILITY, *reached]))
+    classifier = trainer.fit(training.unionByName(named))
+    # Rounded, so that there are few different values to sort.
+    reached = _probabilities(plain.where("held_out"), classifier).groupBy(F.round("licensed", 4).alias("licensed")).agg(F.sum("weight").cast("long").alias("n"))
+    reached = reached.agg(F.percentile("licensed", 1 - FALSE_ALARMS, F.col("n"))).first()[0]
+    return Model(terms, classifier, max(LEAST_PROBABILITY, reached or 0.0))
 
 
 def classify(paragraphs: DataFrame, model: Model) -> DataFrame:
@@ -154,7 +149,7 @@ def classify(paragraphs: DataFrame, model: Model) -> DataFrame:
     in a row, up to a comma before the version, or most of its opening words do and none
     that makes them another family's.
     """
-    found = _probabilities(paragraphs.withColumn("words", words(F.col("text"))), model.classifier)
+    found = _probabilities(model.terms.transform(_terms(paragraphs.withColumn("words", words(F.col("text"))))).drop("terms"), model.classifier)
     line = lambda text: F.concat(F.lit(" "), F.array_join(text, " "), F.lit(" "))
 
     def named(names: list[str]) -> Column:
@@ -194,7 +189,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     blocks = docs.select(F.xxhash64(body).alias("same"), F.posexplode(F.split(body, r"\n\s*\n")).alias("block", "text"))
     lines = blocks.select("same", "block", F.posexplode(F.split("text", "\n")).alias("line", "text")).where("text <> ''")
-    found = classify(lines.withColumn("n", F.lit(1)).select("same", "block", "line", "n", "text").unionByName(wrapped(blocks)), fit(lines.select("text"), docs.where(F.length(body) > 0).count()))
+    found = classify(lines.withColumn("n", F.lit(1)).select("same", "block", "line", "n", "text").unionByName(wrapped(blocks)), fit(lines.select("text")))
     ended = F.col("text").rlike(r"[.!?]\s*$")
     found = found.groupBy("same", "block").agg(F.collect_set(F.struct("line", "n", "license", "probability", ended.alias("ended"))).alias("all"))
     # A line that names a family speaks for itself; joined lines count where none of theirs does.

@@ -1,6 +1,8 @@
 import os
 import textwrap
 
+from pyspark.sql import functions as F
+
 from pulsegrid.llm import licenses
 
 
@@ -56,3 +58,12 @@ def test_empty_and_unusual_tables(spark):
     docs = spark.createDataFrame([(1, "MIT License")], "doc_id long, text string")
     assert licenses.scan(docs.where("false")).collect() == []
     assert [r.licenses for r in licenses.scan(docs).collect()] == [["mit"]]  # no ordinary paragraph to learn from
+
+
+def test_learns_from_every_ordinary_paragraph(spark):
+    plain = spark.range(20000).select(F.concat(F.lit("see the work under number "), "id").alias("text"))
+    rare = spark.range(80).select(F.concat_ws(" ", F.lit("this file is public"), F.when(F.col("id") % 2 == 0, "for any use"), "id").alias("text"))
+    alone, both = licenses.fit(plain), licenses.fit(plain.unionByName(rare))
+    # Even a few among very many paragraphs change what is learnt.
+    assert abs(alone.classifier.coefficientMatrix.toArray() - both.classifier.coefficientMatrix.toArray()).max() > 1e-4
+    assert licenses.classify(rare, both).count() == 0
