@@ -14,6 +14,7 @@ range, of which a task holds one at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.common import MASK, MULTIPLIER, gram_hashes, mixed, read_documents, row_sums, struct_of, utf8_chunks, word_hashes
+from pulsegrid.session import materialize
 
 # Words whose pairs are sorted together before they leave a task, and counts that
 # one part of the model holds at least, unless it is the last.
 SORTED_WORDS = 1 << 20
 PART_COUNTS = 1 << 21
 
+# Pairs are counted in this many turns, each over its share of the second words, so that
+# the local disks hold the runs of one turn only.
+TURNS = 2
+
 # A document passes the basic checks with at least MIN_WORDS words, at most
 # MAX_REPEATED percent of them in repeated runs of REPEAT_WORDS words.
 MIN_WORDS = 20
@@ -121,8 +127,8 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(mixed(first) * np.uint64(MULTIPLIER) + second) & KEY_BITS
 
 
-def _triples(ranges: int):
-    """Different runs of three words, by the hash range of the middle one.
+def _triples(ranges: int, turn: int):
+    """Different runs of three words whose last word has its ``turn``, by the hash range of the middle one.
 
     A run takes 96 bits: 40 of the middle word, 40 of the last and 16 of the first.
     """
@@ -137,8 +143,10 @@ def _triples(ranges: int):
             for _, data, offsets in utf8_chunks(batch.column(0)):
                 words, at = word_hashes(data, offsets, WORD_BYTES)
                 last, middle, first = words >> np.uint64(24), before(words, at, 1) >> np.uint64(24), before(words, at, 2) >> np.uint64(48)
+                now = last * np.uint64(TURNS) >> np.uint64(40) == turn
+                last, middle, first = last[now], middle[now], first[now]
                 parts.append((middle << np.uint64(24) | last >> np.uint64(16), ((last & np.uint64(0xFFFF)) << np.uint64(16) | first).astype(np.uint32)))
-                held += len(words)
+                held += len(last)
                 if held >= SORTED_WORDS:
                     yield sorted_runs(parts)
                     parts, held = [], 0
@@ -162,11 +170,11 @@ def _pair_counts(ranges: int):
         second = (keys[pair] & np.uint64(0xFFFFFF)) << np.uint64(16) | (values[pair] >> 16).astype(np.uint64)
         context = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
         words, seconds = np.unique(second, return_counts=True)
+        # Pairs are complete here; other turns and ranges add to the rest.
         found = [
-            (pair_keys(first, second), n), (context_keys(first[context], 0), np.add.reduceat(n, context)),
-            (context_keys(first[context], 1), np.diff(np.r_[context, len(pair)])),
+            (pair_keys(first, second)[n > 1], n[n > 1]), (context_keys(first[context], 0), np.add.reduceat(n, context)),
+            (context_keys(first[context], 1), np.diff(np.r_[context, len(pair)])), (word_keys(words), seconds),
         ]
-        found = [(k[c > 1], c[c > 1]) for k, c in found] + [(word_keys(words), seconds)]
         keys, counts = map(np.concatenate, zip(*found))
         order = np.argsort(keys)
         where, data = by_range(keys[order], counts[order], ranges)
@@ -192,9 +200,11 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     """Model of all texts. The driver holds one part of it at a time."""
     spark = docs.sparkSession
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = docs.select(F.col(text)).mapInArrow(_triples(ranges), "range int, data binary")
-    counts = runs.groupBy("range").applyInArrow(_pair_counts(ranges), COUNTED)
-    summed = counts.groupBy("range").applyInArrow(_summed, "range int, data binary, totals array<long>")
+    counts = []
+    for turn in range(TURNS):
+        runs = docs.select(F.col(text)).mapInArrow(_triples(ranges, turn), "range int, data binary")
+        counts.append(materialize(runs.groupBy("range").applyInArrow(_pair_counts(ranges), COUNTED), "pair-counts"))
+    summed = reduce(DataFrame.unionByName, counts).groupBy("range").applyInArrow(_summed, "range int, data binary, totals array<long>")
     parts, rows, held, totals = [], [], 0, np.zeros(len(Totals._fields), np.int64)
 
     def share() -> None:

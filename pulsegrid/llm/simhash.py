@@ -59,6 +59,14 @@ def _fingerprints(shingle_words: int):
     return fingerprints
 
 
+def spread(nodes: DataFrame) -> DataFrame:
+    """Deal fingerprints over all tasks: they are few bytes, but have 64 entries each.
+
+    Dealt by the plain column, rows that were grouped by it would stay in the few tasks they are in.
+    """
+    return nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("f"))
+
+
 def _entries(nodes: DataFrame) -> DataFrame:
     """Each fingerprint's index entries: a segment with one bit left out, for all 64 bits."""
     segment = F.expr("if(bit < 32, 4294967295L, -4294967296L)")
@@ -86,9 +94,7 @@ def _close(nodes: DataFrame) -> DataFrame:
 
 def close_fingerprints(nodes: DataFrame, max_entry: int = MAX_ENTRY) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints ``f`` that connect all pairs differing in 1 to 3 bits."""
-    # Fingerprints are few bytes for 64 entries each, so they are spread over all tasks first.
-    nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "f")
-    entries = _entries(nodes)
+    entries = _entries(spread(nodes))
     shared = entries.groupBy("bit", "part").agg(F.count("*").alias("size")).where("size > 1")
     met = materialize(entries.join(shared.hint("merge"), ["bit", "part"]), "entries")
     small = met.where(F.col("size") <= max_entry)

@@ -77,3 +77,9 @@ def test_links_are_not_broadcast(spark):
     for links in (simhash.close_fingerprints(prints, max_entry=1), simhash._close(prints)):
         plan = links._jdf.queryExecution().executedPlan().toString()
         assert "Join" in plan and "BroadcastExchange" not in plan
+
+
+def test_grouped_fingerprints_reach_all_tasks(spark):
+    nodes = spark.range(1000).select(F.xxhash64("id").alias("f")).groupBy("f").agg(F.count("*").alias("n"))
+    tasks = simhash.spread(nodes.select("f")).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
