@@ -67,6 +67,14 @@ def test_rounding_is_half_away_from_zero(spark):
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("2.68"), Decimal("-0.13")]
 
 
+def test_rounding_of_long_and_endless_numbers(spark):
+    values = [12345678901.125, -9999999999999.99, 20000000000000.25, -1e15, 1e16, float("inf"), float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double").coalesce(1)
+    got = [r[0] for r in df.select(federation.round_deviation(F.col("x"))).collect()]
+    expected = ["12345678901.13", "-9999999999999.99", "20000000000000.25", "-1000000000000000.00"]
+    assert got == [*map(Decimal, expected), None, None, None, None]
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_latest_deviations_equals_literal_plan(spark, data_root, which):
     root = f"{data_root}/{which}"
