@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.payload import JSON_NUMBER
 from pulsegrid.operators import ingest, readings, view
 from pulsegrid.sources import tables
 from tests import model
@@ -238,3 +239,12 @@ def test_decode_keeps_text_exactly(spark):
     payloads = ["﻿{}", "a\x00b", "", b"\xff\xfe"]
     got = {r.sequence_number: r.payload for r in ingest.decode_payload(make_records(spark, payloads)).collect()}
     assert got == {"1000": "﻿{}", "1001": "a\x00b", "1002": "", "1003": None}
+
+
+def test_each_measure_is_matched_once(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = readings.parse_readings(make_records(spark, [SAMPLE]))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count(JSON_NUMBER) == 3
